@@ -24,13 +24,13 @@ from panelcraft.functions import (
     sum_or_zero,
     year_lenient,
 )
+from panelcraft.operators.lookup import derive_by_lookup
 
 KEYS = ("state", "year", "sex")
 
 
-def _label(c: str, missing: str) -> Column:
-    col = F.col(c)
-    return stringify(col) if missing == "text" else col
+def _label_rule(fn, missing: str):
+    return (lambda c: fn(stringify(c))) if missing == "text" else fn
 
 
 def clean_cube(
@@ -43,13 +43,21 @@ def clean_cube(
     """Rows of a cube with normalised ``state``/``sex``, ``year`` from the date and ``value``.
 
     The measure's NaN becomes null. Rows without a year are dropped, and with
-    ``missing="drop"`` so are rows with a null state or sex.
+    ``missing="drop"`` so are rows with a null state or sex. Labels and date texts
+    are cleaned once per distinct value (``derive_by_lookup``).
     """
-    year = year_lenient(F.col(year_column)) if year_column == "date" else F.col(year_column)
-    out = df.select(
-        normalize_region(_label("state", missing)).alias("state"),
+    derived = {
+        "_state": ("state", _label_rule(normalize_region, missing)),
+        "_sex": ("sex", _label_rule(normalize_category, missing)),
+    }
+    if year_column == "date":
+        derived["_year"] = ("date", year_lenient)
+    mapped = derive_by_lookup(df, derived)
+    year = F.col("_year") if year_column == "date" else F.col(year_column)
+    out = mapped.select(
+        F.col("_state").alias("state"),
         year.alias("year"),
-        normalize_category(_label("sex", missing)).alias("sex"),
+        F.col("_sex").alias("sex"),
         *[F.col(k) for k in keep],
         nan_to_null(F.col(measure)).cast("double").alias("value"),
     )
@@ -87,3 +95,20 @@ def total_slice(df: DataFrame, with_age: bool = True) -> Column:
     if with_age:
         cond = cond & (clean_label("age") == config.TOTAL_AGE_LABEL)
     return F.coalesce(cond, F.lit(False))
+
+
+def with_cleaned(df: DataFrame, columns: tuple[str, ...], prefix: str = "_clean_") -> DataFrame:
+    """Add stripped, lower-cased copies of label columns, cleaned once per distinct value."""
+    return derive_by_lookup(df, {f"{prefix}{c}": (c, clean_label) for c in columns})
+
+
+def mark_total_slice(df: DataFrame, with_age: bool = True, name: str = "in_slice") -> DataFrame:
+    """Add boolean ``name``: the row is a total row (sex ``both``, age and ethnicity ``overall``)."""
+    columns = ("sex", "age", "ethnicity") if with_age else ("sex", "ethnicity")
+    cleaned = with_cleaned(df, columns)
+    cond = (F.col("_clean_sex") == config.TOTAL_SEX_LABEL) & (
+        F.col("_clean_ethnicity") == config.TOTAL_ETHNICITY_LABEL
+    )
+    if with_age:
+        cond = cond & (F.col("_clean_age") == config.TOTAL_AGE_LABEL)
+    return cleaned.withColumn(name, F.coalesce(cond, F.lit(False))).drop(*[f"_clean_{c}" for c in columns])

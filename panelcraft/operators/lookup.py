@@ -1,0 +1,69 @@
+"""Derive columns from low-cardinality text columns through a lookup of their distinct values.
+
+Cleaning a label (strip, lower-case, replace, title-case) or parsing a date text
+costs microseconds per row, but the raw labels of a statistical cube take only a
+few dozen distinct values. ``derive_by_lookup`` evaluates each derivation once
+per distinct raw value and joins the result back with a broadcast hash join, so
+the per-row work is one hash probe.
+
+The broadcast is guarded: the distinct values are counted first, and beyond
+``max_values`` the derivations run row by row instead, giving the same result.
+Streaming inputs always take the row-by-row path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+# Most distinct raw values per source column that are broadcast.
+MAX_LOOKUP_VALUES = 100_000
+
+Derivation = tuple[str, Callable[[Column], Column]]
+
+
+def _distinct_values(df: DataFrame, sources: list[str], limit: int) -> dict[str, list] | None:
+    """Distinct values (null included) of each source column, in one pass; None when
+    any column has more than ``limit``."""
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("source"), F.col(s).cast("string").alias("raw")) for s in sources])
+        ).alias("v")
+    ).select("v.source", "v.raw")
+    # Partial aggregation runs before the shuffle, so a hot label costs one row per task.
+    rows = stacked.distinct().limit(limit * len(sources) + 1).collect()
+    values: dict[str, list] = {s: [] for s in sources}
+    for source, raw in rows:
+        values[source].append(raw)
+    if any(len(v) > limit for v in values.values()):
+        return None
+    return values
+
+
+def derive_by_lookup(
+    df: DataFrame,
+    derived: dict[str, Derivation],
+    max_values: int = MAX_LOOKUP_VALUES,
+) -> DataFrame:
+    """Add each ``name: (source, fn)`` as column ``name`` = ``fn(df[source])``.
+
+    ``fn`` must be a deterministic function of the one text column. Existing
+    columns of the same name are replaced.
+    """
+    sources = sorted({src for src, _ in derived.values()})
+    values = None if df.isStreaming else _distinct_values(df, sources, max_values)
+    if values is None:
+        return df.withColumns({name: fn(F.col(src).cast("string")) for name, (src, fn) in derived.items()})
+    spark = df.sparkSession
+    out = df
+    for src in sources:
+        key = f"__raw_{src}"
+        lookup = spark.createDataFrame([(v,) for v in values[src]], StructType([StructField(key, StringType())]))
+        outputs = {name: fn for name, (s, fn) in derived.items() if s == src}
+        lookup = lookup.select(key, *[fn(F.col(key)).alias(f"__{name}") for name, fn in outputs.items()])
+        out = out.join(F.broadcast(lookup), out[src].cast("string").eqNullSafe(lookup[key]), "left").drop(key)
+        out = out.withColumns({name: F.col(f"__{name}") for name in outputs}).drop(*[f"__{n}" for n in outputs])
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft import config
-from panelcraft.functions import clean_label, nan_to_null, normalize_region, year_lenient
+from panelcraft.functions import nan_to_null, normalize_region, year_lenient
 from panelcraft.operators.clean import KEYS
 
 
@@ -73,9 +73,9 @@ def national_total_check(rows: DataFrame, national: str = "Malaysia", value: str
 def total_detail_consistency(rows: DataFrame) -> DataFrame:
     """Per state, year, sex: sums of total rows, of detail rows and of all rows.
 
-    ``rows`` has cleaned keys, ``age``, ``ethnicity`` and ``value``.
+    ``rows`` has cleaned keys, stripped and lower-cased ``age`` and ``ethnicity``, and ``value``.
     """
-    age, eth = clean_label("age"), clean_label("ethnicity")
+    age, eth = F.col("age"), F.col("ethnicity")
     overall = config.TOTAL_AGE_LABEL
     is_total = F.coalesce((age == overall) & (eth == overall), F.lit(False))
     is_detail = F.coalesce((age != overall) & (eth != overall), F.lit(False))

@@ -31,7 +31,8 @@ from panelcraft.functions import (
 )
 from panelcraft.operators import allocate as alloc
 from panelcraft.operators import quality
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys, total_slice
+from panelcraft.operators.lookup import derive_by_lookup
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, mark_total_slice, sum_by_keys
 from panelcraft.operators.panel import (
     attach_position,
     complete_panel,
@@ -118,13 +119,13 @@ def project_rename(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_total_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cube's total rows (sex both, age and ethnicity overall), all columns."""
     pop = Sources(spark, base_dir).population()
-    return pop.filter(total_slice(pop))
+    return mark_total_slice(pop).filter("in_slice").drop("in_slice")
 
 
 def year_strict_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year of every distinct date text of the population total slice; fails on a bad date."""
     pop = Sources(spark, base_dir).population("date", "sex", "age", "ethnicity")
-    dates = pop.filter(total_slice(pop)).select("date").filter(F.col("date").isNotNull())
+    dates = mark_total_slice(pop).filter("in_slice").select("date").filter(F.col("date").isNotNull())
     dates = dates.filter(F.regexp_replace("date", r"(?U)^\s+|\s+$", "") != "").distinct()
     return dates.select("date", year_strict("date").alias("year"))
 
@@ -234,7 +235,8 @@ def total_detail_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population of total rows against detail rows and against all rows together."""
     pop = Sources(spark, base_dir).population("state", "date", "sex", "age", "ethnicity", "population")
     rows = clean_cube(pop, "population", "drop", keep=("age", "ethnicity"))
-    return quality.total_detail_consistency(rows)
+    cleaned = derive_by_lookup(rows, {"age": ("age", clean_label), "ethnicity": ("ethnicity", clean_label)})
+    return quality.total_detail_consistency(cleaned)
 
 
 def _students(spark: SparkSession, base_dir: str) -> DataFrame:

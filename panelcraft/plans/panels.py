@@ -1,21 +1,27 @@
 """The state x year x sex panels, built from raw cube DataFrames.
 
-Every builder cleans the raw rows, cuts them to the domain's states and years
-*before* the partial aggregate (allocation works per state and year, so the
-cut changes no cell), and joins the small aggregated sides to the key grid.
+Every builder first reduces the raw cubes to one small table of sums per
+(measure, state, year, sex) (``measure_sums``): the cubes are stacked, cleaned,
+cut to the domain's states and years *before* the partial aggregate (allocation
+works per state and year, so the cut changes no cell), aggregated in one shuffle
+and checkpointed. Splitting, the key grid, zero fill and rates then run on that
+table, whose size is bounded by the domain, so its joins are broadcast.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft import config
 from panelcraft.config import Domain
-from panelcraft.functions import clean_label, fill_zero_cast, rate_guarded
+from panelcraft.functions import fill_zero_cast, rate_guarded
 from panelcraft.operators import allocate as alloc
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys, with_cleaned
 from panelcraft.operators.panel import complete_panel, key_grid, pivot_members, restrict_to_domain
+from panelcraft.session import cut_lineage
 
 PANEL_COLUMNS = (
     "state", "year", "sex", "population", "live_births", "deaths",
@@ -47,6 +53,54 @@ def count_sums(counts: DataFrame, missing: str = "drop", domain: Domain | None =
     return sum_by_keys(rows, "count")
 
 
+def stacked_rows(inputs: dict[str, tuple[DataFrame, str]], extra: dict[str, str] | None = None) -> DataFrame:
+    """Rows of several cubes as one table: measure, state, date, sex, ``raw_value``.
+
+    ``inputs`` maps a measure name to (cube, value column). ``extra`` names further
+    columns to carry, with the constant used for a cube that lacks the column.
+    """
+    extra = extra or {}
+    frames = []
+    for measure, (df, column) in inputs.items():
+        carried = [
+            (F.col(name) if name in df.columns else F.lit(default)).cast("string").alias(name)
+            for name, default in extra.items()
+        ]
+        frames.append(
+            df.select(
+                F.lit(measure).alias("measure"),
+                F.col("state").cast("string").alias("state"),
+                F.col("date").cast("string").alias("date"),
+                F.col("sex").cast("string").alias("sex"),
+                *carried,
+                F.col(column).cast("double").alias("raw_value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
+def measure_sums(
+    inputs: dict[str, tuple[DataFrame, str]],
+    domain: Domain,
+    missing: str = "text",
+    sexes: bool = False,
+) -> DataFrame:
+    """Sums per (measure, state, year, sex) of several cubes, cut to the domain's states
+    and years (and sexes, if asked), computed in one pass and checkpointed.
+
+    Every raw table is scanned once for its labels and once for its values; all
+    later panel steps read the small checkpointed result.
+    """
+    rows = clean_cube(stacked_rows(inputs), "raw_value", missing, keep=("measure",))
+    rows = rows.filter(in_domain(domain, sexes=sexes))
+    return cut_lineage(sum_by_keys(rows, "value", ("measure", *KEYS)))
+
+
+def measure(sums: DataFrame, name: str, column: str = "count") -> DataFrame:
+    """One measure of a sums table as (state, year, sex, column)."""
+    return sums.filter(F.col("measure") == name).select(*KEYS, F.col("value").alias(column))
+
+
 def _finish(panel: DataFrame, denominator_unit: float = 1.0) -> DataFrame:
     """Zero-fill and truncate the counts, then derive guarded rates and natural increase."""
     out = panel.withColumns(
@@ -59,8 +113,8 @@ def _finish(panel: DataFrame, denominator_unit: float = 1.0) -> DataFrame:
     denominator = F.col("population") * F.lit(denominator_unit) if denominator_unit != 1.0 else F.col("population")
     return out.withColumns(
         {
-            "births_per_1000": F.when(F.col("population") > 0, rate_guarded("live_births", denominator)),
-            "deaths_per_1000": F.when(F.col("population") > 0, rate_guarded("deaths", denominator)),
+            "births_per_1000": rate_guarded("live_births", denominator),
+            "deaths_per_1000": rate_guarded("deaths", denominator),
             "natural_increase": F.col("live_births") - F.col("deaths"),
         }
     )
@@ -71,10 +125,15 @@ def _cells(facts: DataFrame, name: str, domain: Domain) -> DataFrame:
     return F.broadcast(restrict_to_domain(facts.withColumnRenamed("count", name), domain))
 
 
-def build_population_panel(spark: SparkSession, pop: DataFrame, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
+def population_panel_from_sums(spark: SparkSession, pop_sums: DataFrame, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
     """Complete panel of summed population; an empty cell is 0. Keeps ``position``."""
-    sums = population_sums(pop, "text", domain, sexes=True)
-    return complete_panel(key_grid(spark, domain), sums, domain, fill={"population": 0.0})
+    return complete_panel(key_grid(spark, domain), pop_sums, domain, fill={"population": 0.0})
+
+
+def build_population_panel(spark: SparkSession, pop: DataFrame, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
+    """Complete panel of summed population from the raw cube."""
+    sums = measure_sums({"population": (pop, "population")}, domain, sexes=True)
+    return population_panel_from_sums(spark, measure(sums, "population", "population"), domain)
 
 
 def member_weights(population_panel: DataFrame) -> DataFrame:
@@ -82,22 +141,44 @@ def member_weights(population_panel: DataFrame) -> DataFrame:
     return pivot_members(population_panel, "population")
 
 
-def build_gender_panel(
+def gender_from_sums(
     spark: SparkSession,
-    pop: DataFrame,
-    births: DataFrame,
-    deaths: DataFrame,
+    sums: DataFrame,
     domain: Domain = config.DEFAULT_DOMAIN,
+    fill_gaps: bool = False,
+    denominator_unit: float = 1.0,
 ) -> DataFrame:
-    """Population panel plus allocated births and deaths, guarded rates and natural increase."""
-    base = build_population_panel(spark, pop, domain)
+    """The gender panel from a sums table with population, births and deaths: the
+    complete population panel is the weight table of the standard split."""
+    base = population_panel_from_sums(spark, measure(sums, "population", "population"), domain)
     weights = member_weights(base)
-    b = alloc.allocate_totals(count_sums(births, "drop", domain), weights, alloc.STANDARD, broadcast_weights=True)
-    d = alloc.allocate_totals(count_sums(deaths, "drop", domain), weights, alloc.STANDARD, broadcast_weights=True)
+    split = alloc.fill_gaps_only if fill_gaps else alloc.allocate_totals
+    b = split(measure(sums, "births"), weights, alloc.STANDARD, broadcast_weights=True)
+    d = split(measure(sums, "deaths"), weights, alloc.STANDARD, broadcast_weights=True)
     panel = base.join(_cells(b, "live_births", domain), list(KEYS), "left").join(
         _cells(d, "deaths", domain), list(KEYS), "left"
     )
-    return _finish(panel).select("position", *PANEL_COLUMNS)
+    return _finish(panel, denominator_unit).select("position", *PANEL_COLUMNS)
+
+
+def _vital_inputs(pop: DataFrame, births: DataFrame, deaths: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    return {"population": (pop, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")}
+
+
+def build_gender_panel(
+    spark: SparkSession,
+    pop: DataFrame,
+    births: DataFrame,
+    deaths: DataFrame,
+    domain: Domain = config.DEFAULT_DOMAIN,
+) -> DataFrame:
+    """Population panel plus allocated births and deaths, guarded rates and natural increase.
+
+    Counts with a missing state or sex never reach a domain cell, so one cleaning
+    rule serves all three cubes.
+    """
+    sums = measure_sums(_vital_inputs(pop, births, deaths), domain)
+    return gender_from_sums(spark, sums, domain)
 
 
 def build_resilient_panel(
@@ -111,11 +192,12 @@ def build_resilient_panel(
     """One-pass panel from the raw cubes: weights are the population sums themselves
     (not zero-filled), totals are split with the resilient policy, or not at all with
     ``split=False`` (then a ``Both`` sum matches no cell and is lost)."""
+    sums = measure_sums(_vital_inputs(pop, births, deaths), domain)
     return resilient_from_sums(
         spark,
-        population_sums(pop, "text", domain, sexes=False),
-        count_sums(births, "text", domain),
-        count_sums(deaths, "text", domain),
+        measure(sums, "population", "population"),
+        measure(sums, "births"),
+        measure(sums, "deaths"),
         domain,
         split,
     )
@@ -149,6 +231,12 @@ def resilient_from_sums(
     return _finish(panel).select("position", *PANEL_COLUMNS)
 
 
+def enrolment_inputs(pop: DataFrame, births: DataFrame, deaths: DataFrame, enrolment: DataFrame) -> dict:
+    """The four cubes of the enrolment panel; the school year stands in for a date."""
+    students = enrolment.select("state", "sex", F.col("year").cast("string").alias("date"), "students")
+    return {**_vital_inputs(pop, births, deaths), "students": (students, "students")}
+
+
 def build_enrolment_panel(
     pop: DataFrame,
     births: DataFrame,
@@ -158,17 +246,12 @@ def build_enrolment_panel(
 ) -> DataFrame:
     """Observed population keys of the domain (no grid) with summed births, deaths and
     students; totals are not split."""
-    students_rows = enrolment.select(
-        F.col("state"), F.col("year").cast("int").alias("year"), F.col("sex"), F.col("students").cast("double")
-    )
-    students = sum_by_keys(
-        clean_cube(students_rows, "students", "text", year_column="year").filter(in_domain(domain)), "count"
-    )
+    sums = measure_sums(enrolment_inputs(pop, births, deaths, enrolment), domain)
     return enrolment_from_sums(
-        population_sums(pop, "text", domain, sexes=True),
-        count_sums(births, "text", domain),
-        count_sums(deaths, "text", domain),
-        students,
+        measure(sums, "population", "population"),
+        measure(sums, "births"),
+        measure(sums, "deaths"),
+        measure(sums, "students"),
         domain,
     )
 
@@ -203,14 +286,14 @@ def enrolment_from_sums(
     ).select(*ENROLMENT_COLUMNS)
 
 
-def apply_aliases(sums: DataFrame, aliases: DataFrame, value: str) -> DataFrame:
+def apply_aliases(sums: DataFrame, aliases: DataFrame, value: str = "value", keys: tuple[str, ...] = ("measure", *KEYS)) -> DataFrame:
     """Map cleaned state names to their preferred name and re-sum.
 
     Runs on aggregated sums, so the alias join sees one row per key, not per raw row.
     """
     a = aliases.select(F.col("alias").alias("state"), F.col("state").alias("preferred"))
     mapped = sums.join(a, ["state"], "left").withColumn("state", F.coalesce("preferred", "state"))
-    return mapped.groupBy(*KEYS).agg(F.sum(value).alias(value))
+    return mapped.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def build_gender_panel_corrected(
@@ -221,27 +304,19 @@ def build_gender_panel_corrected(
     aliases: DataFrame,
     domain: Domain = config.DEFAULT_DOMAIN,
 ) -> DataFrame:
-    """The gender panel with the corrections: only total rows are summed, aliases are
-    applied, a ``Both`` total only fills state-years without Male or Female counts,
-    and rates use population in thousands."""
+    """The gender panel with the corrections: only total rows are summed (age and
+    ethnicity ``overall``; counts have no age), aliases are applied, a ``Both`` total
+    only fills state-years without Male or Female counts, and rates use population in
+    thousands."""
     overall = config.TOTAL_AGE_LABEL
-    pop_total = pop.filter(
-        F.coalesce((clean_label("age") == overall) & (clean_label("ethnicity") == overall), F.lit(False))
+    stacked = stacked_rows(_vital_inputs(pop, births, deaths), extra={"age": overall, "ethnicity": overall})
+    cleaned = with_cleaned(stacked, ("age", "ethnicity"))
+    totals_only = cleaned.filter(
+        F.coalesce((F.col("_clean_age") == overall) & (F.col("_clean_ethnicity") == overall), F.lit(False))
     )
     # Aliases may map a state into the domain, so the state cut waits until after them.
-    pop_rows = clean_cube(pop_total, "population", "text").filter(in_domain(domain, states=False))
-    pop_sums = apply_aliases(sum_by_keys(pop_rows, "population"), aliases, "population")
-    base = complete_panel(key_grid(spark, domain), pop_sums, domain, fill={"population": 0.0})
-    weights = member_weights(base)
-
-    def corrected_counts(raw: DataFrame) -> DataFrame:
-        rows = raw.filter(F.coalesce(clean_label("ethnicity") == config.TOTAL_ETHNICITY_LABEL, F.lit(False)))
-        rows = clean_cube(rows, "abs", "drop").filter(in_domain(domain, states=False, sexes=False))
-        sums = apply_aliases(sum_by_keys(rows, "count"), aliases, "count")
-        sums = sums.filter(in_domain(domain, sexes=False))
-        return alloc.fill_gaps_only(sums, weights, alloc.STANDARD, broadcast_weights=True)
-
-    panel = base.join(_cells(corrected_counts(births), "live_births", domain), list(KEYS), "left").join(
-        _cells(corrected_counts(deaths), "deaths", domain), list(KEYS), "left"
-    )
-    return _finish(panel, denominator_unit=1000.0).select("position", *PANEL_COLUMNS)
+    rows = clean_cube(totals_only, "raw_value", "text", keep=("measure",))
+    rows = rows.filter(in_domain(domain, states=False, sexes=False))
+    partial = sum_by_keys(rows, "value", ("measure", *KEYS))
+    sums = cut_lineage(apply_aliases(partial, aliases).filter(in_domain(domain, sexes=False)))
+    return gender_from_sums(spark, sums, domain, fill_gaps=True, denominator_unit=1000.0)

@@ -11,24 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.config import DEFAULT_DOMAIN, Domain
-from panelcraft.functions import nan_to_null, net_change, rate_unguarded, year_strict
-from panelcraft.operators.clean import total_slice
+from panelcraft.functions import nan_to_null, net_change, rate_unguarded, strip, year_lenient
+from panelcraft.operators.clean import mark_total_slice
+from panelcraft.operators.lookup import derive_by_lookup
 
 
 def _slice_with_year(df: DataFrame, measure: str, name: str, with_age: bool) -> DataFrame:
-    # The optimizer may evaluate the year before the slice filter, so the strict parse
-    # itself is guarded by the slice condition: rows outside the slice never raise.
-    in_slice = total_slice(df, with_age=with_age)
-    rows = df.select(
-        "state",
-        "district",
-        in_slice.alias("in_slice"),
-        F.when(in_slice, year_strict(F.col("date"))).alias("year"),
-        nan_to_null(F.col(measure)).alias(name),
+    """Total-slice rows with a strict year: a date text in the slice that is not a date
+    fails the job. The year of each distinct text is parsed once; the failure is raised
+    per row, and only for rows in the slice, so junk dates elsewhere do not matter."""
+    marked = mark_total_slice(df, with_age=with_age)
+    dated = derive_by_lookup(marked, {"_year": ("date", year_lenient), "_blank": ("date", _is_blank)})
+    year = F.when(
+        F.col("in_slice") & ~F.col("_blank"),
+        F.coalesce(
+            F.col("_year"),
+            F.raise_error(F.concat(F.lit("unparseable date: '"), F.col("date"), F.lit("'"))).cast("int"),
+        ),
+    )
+    rows = dated.select(
+        "state", "district", "in_slice", year.alias("year"), nan_to_null(F.col(measure)).alias(name)
     )
     return rows.filter(F.col("in_slice") & F.col("year").isNotNull()).drop("in_slice")
 
 
+def _is_blank(c):
+    return F.coalesce(strip(c) == "", F.lit(True))
+
+
 def population_totals(pop: DataFrame, domain: Domain = DEFAULT_DOMAIN) -> DataFrame:
     """Rows of the population total slice within the domain's years: state, district, year, population."""
     rows = _slice_with_year(pop, "population", "population", with_age=True)

@@ -59,3 +59,13 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
         return f"{root}/{name}"
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{root}/{tag}/{name}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used for small aggregated results that several later steps read: they are
+    computed once, and a lost executor does not send the job back to the raw scans.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
