@@ -106,9 +106,15 @@ def mark_total_slice(df: DataFrame, with_age: bool = True, name: str = "in_slice
     """Add boolean ``name``: the row is a total row (sex ``both``, age and ethnicity ``overall``)."""
     columns = ("sex", "age", "ethnicity") if with_age else ("sex", "ethnicity")
     cleaned = with_cleaned(df, columns)
+    return cleaned.withColumn(name, slice_flag(with_age)).drop(*[f"_clean_{c}" for c in columns])
+
+
+def slice_flag(with_age: bool = True) -> Column:
+    """Total-row test over the cleaned label columns ``_clean_sex``, ``_clean_age`` and
+    ``_clean_ethnicity``."""
     cond = (F.col("_clean_sex") == config.TOTAL_SEX_LABEL) & (
         F.col("_clean_ethnicity") == config.TOTAL_ETHNICITY_LABEL
     )
     if with_age:
         cond = cond & (F.col("_clean_age") == config.TOTAL_AGE_LABEL)
-    return cleaned.withColumn(name, F.coalesce(cond, F.lit(False))).drop(*[f"_clean_{c}" for c in columns])
+    return F.coalesce(cond, F.lit(False))

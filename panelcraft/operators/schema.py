@@ -143,8 +143,8 @@ def rejection_reason() -> Column:
 def canonical_rows(described: DataFrame) -> DataFrame:
     """One row per data line of every accepted file, in the canonical long layout:
     file_id, line, dataset, state, year, sex, age, ethnicity, value."""
-    accepted = described.filter(rejection_reason().isNull())
-    lines = accepted.select("*", F.posexplode("rows").alias("pos", "fields"))
+    per_file = ("file_id", "dataset", "measure_at", "year_mode", "year_at", "state_at", "sex_at", "age_at", "ethnicity_at")
+    lines = explode_lines(described, rejection_reason().isNull(), per_file)
     row = F.col("fields")
     return lines.select(
         "file_id",
@@ -161,6 +161,18 @@ def canonical_rows(described: DataFrame) -> DataFrame:
 
 def rejected_files(described: DataFrame) -> DataFrame:
     """Files that give no rows, with the reason."""
-    return described.select("file_id", "path", "dataset", rejection_reason().alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    reason = rejection_reason()
+    entry = F.struct(F.col("file_id"), F.col("path"), F.col("dataset"), reason.alias("reason"))
+    return described.select(F.inline(F.when(reason.isNotNull(), F.array(entry))))
+
+
+def explode_lines(described: DataFrame, keep: Column, per_file: tuple[str, ...]) -> DataFrame:
+    """One row per data line (``pos``, ``fields``) of the files where ``keep`` holds, with
+    the file's ``per_file`` columns.
+
+    The condition is folded into the exploded array instead of a filter: a filter on
+    these per-file expressions would be pushed below the projection that computes
+    them and evaluate the file's lines once per reference.
+    """
+    lines = F.when(keep, F.col("rows"))
+    return described.select(*per_file, F.posexplode(lines).alias("pos", "fields"))

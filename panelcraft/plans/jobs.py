@@ -46,6 +46,7 @@ from panelcraft.operators.schema import (
     COUNT_DATASETS,
     STUDENTS,
     describe_files,
+    explode_lines,
     first_numeric_index,
     line_year,
     year_column_index,
@@ -580,8 +581,8 @@ def detect_year_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year of every data line of the population files."""
-    d = _described(spark, base_dir).filter((F.col("dataset") == "population") & F.col("year_at").isNotNull())
-    lines = d.select("file_id", "year_at", "year_mode", F.posexplode("rows").alias("pos", "fields"))
+    keep = (F.col("dataset") == "population") & F.col("year_at").isNotNull()
+    lines = explode_lines(_described(spark, base_dir), keep, ("file_id", "year_at", "year_mode"))
     return lines.select("file_id", (F.col("pos") + 1).cast("int").alias("line"), line_year(F.col("fields")).cast("int").alias("year"))
 
 
@@ -607,8 +608,9 @@ def default_missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def to_number_lenient_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct text of the chosen measure columns with the number it denotes."""
-    d = _described(spark, base_dir).filter(F.col("dataset").isin(*MEASURED_DATASETS) & F.col("measure_at").isNotNull())
-    texts = d.select(F.explode(F.transform("rows", lambda r: F.get(r, F.col("measure_at")))).alias("text"))
+    keep = F.col("dataset").isin(*MEASURED_DATASETS) & F.col("measure_at").isNotNull()
+    lines = explode_lines(_described(spark, base_dir), keep, ("measure_at",))
+    texts = lines.select(F.get(F.col("fields"), F.col("measure_at")).alias("text"))
     texts = texts.filter(F.col("text").isNotNull()).distinct()
     return texts.select("text", to_number_lenient("text").alias("value"))
 
@@ -653,3 +655,34 @@ def landing_enrolment_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     grid = key_grid(spark, DEFAULT_DOMAIN)
     return _publish_panel(spark, base_dir, "landing_enrolment_panel", attach_position(panel, grid))
+
+
+def landing_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered files that give no rows, with the reason (no measure or no year column)."""
+    files = Sources(spark, base_dir).landing("file_id", "path", "dataset", "received_at", "content")
+    _, rejected = landing_plan.ingest(files)
+    return rejected
+
+
+def state_year_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per domain state and year: how many cleaned rows each of population, births and
+    deaths delivered, and how many carry a value. A panel cell that is 0 because nothing
+    arrived shows here as 0 rows."""
+    pop, births, deaths = _cubes(spark, base_dir)
+    inputs = {"population": (pop, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")}
+    rows = clean_cube(panels.stacked_rows(inputs), "raw_value", "text", keep=("measure",))
+    rows = rows.filter(in_domain(DEFAULT_DOMAIN, sexes=False))
+    counted = rows.groupBy("state", "year").agg(
+        *[
+            agg
+            for m in inputs
+            for agg in (
+                F.count_if(F.col("measure") == m).alias(f"{m}_rows"),
+                F.count_if((F.col("measure") == m) & F.col("value").isNotNull()).alias(f"{m}_values"),
+            )
+        ]
+    )
+    state_years = key_grid(spark, DEFAULT_DOMAIN).select("state", "year").distinct()
+    out = state_years.join(F.broadcast(counted), ["state", "year"], "left")
+    counts = [f"{m}_{kind}" for m in inputs for kind in ("rows", "values")]
+    return out.fillna(0, subset=counts).select("state", "year", *[F.col(c).cast("long") for c in counts])

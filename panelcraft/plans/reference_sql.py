@@ -463,6 +463,23 @@ CSV_SINK_SQL = (
     f"FROM ({_POP_TOTALS})"
 )
 
+def _coverage_counts(table: str, measure: str, name: str) -> str:
+    return (
+        f"SELECT state, year, count(*) AS {name}_rows, count(value) AS {name}_values "
+        f"FROM ({_cube(table, measure, 'text')}) WHERE {_IN_DOMAIN} GROUP BY state, year"
+    )
+
+
+STATE_YEAR_COVERAGE_SQL = (
+    "SELECT g.state, g.year, coalesce(p.population_rows, 0) AS population_rows, "
+    "coalesce(p.population_values, 0) AS population_values, coalesce(b.births_rows, 0) AS births_rows, "
+    "coalesce(b.births_values, 0) AS births_values, coalesce(d.deaths_rows, 0) AS deaths_rows, "
+    f"coalesce(d.deaths_values, 0) AS deaths_values FROM (SELECT DISTINCT state, year FROM ({_GRID})) g "
+    f"LEFT JOIN ({_coverage_counts('population_estimates', 'population', 'population')}) p USING (state, year) "
+    f"LEFT JOIN ({_coverage_counts('birth_counts', 'abs', 'births')}) b USING (state, year) "
+    f"LEFT JOIN ({_coverage_counts('death_counts', 'abs', 'deaths')}) d USING (state, year)"
+)
+
 # Queries whose result is stated here, by job name.
 SQL = {
     "population_totals": POPULATION_TOTALS_SQL,
@@ -517,4 +534,5 @@ SQL = {
     "vital_sums_stream": VITAL_SUMS_STREAM_SQL,
     "population_stream_ingest": POPULATION_STREAM_INGEST_SQL,
     "latest_revision_upsert": LATEST_REVISION_UPSERT_SQL,
+    "state_year_coverage": STATE_YEAR_COVERAGE_SQL,
 }

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.config import DEFAULT_DOMAIN, Domain
-from panelcraft.functions import nan_to_null, net_change, rate_unguarded, strip, year_lenient
-from panelcraft.operators.clean import mark_total_slice
+from panelcraft.functions import clean_label, nan_to_null, net_change, rate_unguarded, strip, year_lenient
+from panelcraft.operators.clean import slice_flag
 from panelcraft.operators.lookup import derive_by_lookup
 
 
@@ -20,8 +20,16 @@ def _slice_with_year(df: DataFrame, measure: str, name: str, with_age: bool) ->
     """Total-slice rows with a strict year: a date text in the slice that is not a date
     fails the job. The year of each distinct text is parsed once; the failure is raised
     per row, and only for rows in the slice, so junk dates elsewhere do not matter."""
-    marked = mark_total_slice(df, with_age=with_age)
-    dated = derive_by_lookup(marked, {"_year": ("date", year_lenient), "_blank": ("date", _is_blank)})
+    labels = ("sex", "age", "ethnicity") if with_age else ("sex", "ethnicity")
+    dated = derive_by_lookup(
+        df,
+        {
+            **{f"_clean_{c}": (c, clean_label) for c in labels},
+            "_year": ("date", year_lenient),
+            "_blank": ("date", _is_blank),
+        },
+    )
+    dated = dated.withColumn("in_slice", slice_flag(with_age))
     year = F.when(
         F.col("in_slice") & ~F.col("_blank"),
         F.coalesce(

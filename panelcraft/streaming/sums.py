@@ -1,9 +1,12 @@
 """Running sums per (measure, state, year, sex) and the panel kept current from them.
 
-The sums are a stateful streaming aggregation without a watermark: a release
-that arrives years after its reference date still updates its sum. Each
-micro-batch emits only the keys whose sums changed (update mode); the panel
-refresh recomputes just the panel cells of the state-years those keys touch.
+Each micro-batch is cleaned and aggregated on its own (labels once per distinct
+value) into *delta* sums, written to the batch's own folder; the current sum of a
+key is the sum of its deltas. Sums are associative, so any batching gives the
+same totals; a replayed batch overwrites its own deltas, so nothing counts twice;
+and there is no watermark, so a release arriving years after its reference date
+still updates its sum. The panel refresh recomputes only the panel cells of the
+state-years a batch touched.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from panelcraft import config
 from panelcraft.config import Domain
 from panelcraft.operators import quality
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys
 from panelcraft.operators.panel import key_grid, order_by_position
 from panelcraft.plans import panels
+from panelcraft.plans.panels import stacked_rows
 from panelcraft.streaming import batches
 
 SUM_KEYS = ["measure", *KEYS]
@@ -32,35 +36,27 @@ SUMS_SCHEMA = StructType(
 )
 
 
-def tagged_rows(stream: DataFrame, measure: str, column: str, missing: str) -> DataFrame:
-    """Cleaned rows of one cube stream, tagged with their measure name."""
-    cleaned = clean_cube(stream.select("state", "date", "sex", column), column, missing)
-    return cleaned.select(F.lit(measure).alias("measure"), *KEYS, "value")
-
-
-def running_sums(rows: DataFrame) -> DataFrame:
-    """Sum per measure and key; nulls ignored, an all-null sum is 0."""
-    return rows.groupBy(*SUM_KEYS).agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
+def delta_sums(batch: DataFrame, missing: str) -> DataFrame:
+    """Sums of one micro-batch of stacked cube rows per measure and key."""
+    rows = clean_cube(batch, "raw_value", missing, keep=("measure",))
+    return sum_by_keys(rows, "value", tuple(SUM_KEYS))
 
 
 def vital_sums(births: DataFrame, deaths: DataFrame, sums_table: str, checkpoint: str) -> None:
-    """Keep the births and deaths sums table current as count rows arrive.
-
-    Each micro-batch writes the keys whose sums changed; ``read_sums`` resolves the
-    table to the latest value per key.
-    """
-    rows = tagged_rows(births, "births", "abs", "drop").unionByName(tagged_rows(deaths, "deaths", "abs", "drop"))
+    """Keep the births and deaths sums table current as count rows arrive (null keys
+    dropped, nulls ignored); ``read_sums`` gives the current totals."""
+    rows = stacked_rows({"births": (births, "abs"), "deaths": (deaths, "abs")})
 
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, sums_table, batch_id)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batches.write_batch(delta_sums(batch, "drop"), sums_table, batch_id)
 
-    writer = running_sums(rows).writeStream.outputMode("update").foreachBatch(per_batch)
-    batches.run_until_caught_up(writer, checkpoint)
+    batches.run_until_caught_up(rows.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_sums(spark: SparkSession, sums_table: str) -> DataFrame:
-    """Current value of every sum."""
-    return batches.latest_per_key(batches.read_batches(spark, sums_table, SUMS_SCHEMA), SUM_KEYS)
+    """Current value of every sum: the total of its deltas."""
+    deltas = batches.read_batches(spark, sums_table, SUMS_SCHEMA)
+    return deltas.groupBy(*SUM_KEYS).agg(F.sum("value").alias("value"))
 
 
 def _measure(sums: DataFrame, measure: str, name: str) -> DataFrame:
@@ -97,30 +93,25 @@ def panel_refresh(
     """Keep the resilient panel and its diagnostics current as releases arrive.
 
     ``tables`` names the folders of the ``sums``, ``panel`` and ``diagnostics`` tables.
-    Per micro-batch: write the changed sums, find the domain state-years they touch
-    (at most the domain's size, so broadcast), recompute those cells from the current
-    sums and write them, and rewrite the diagnostics rows of those state-years.
+    Per micro-batch: write the batch's delta sums for the domain's state-years, take
+    the state-years they touch (at most the domain's size, so broadcast), recompute
+    those cells from the current sums and write them, and rewrite the diagnostics rows
+    of those state-years.
     """
-    rows = (
-        tagged_rows(population, "population", "population", "text")
-        .unionByName(tagged_rows(births, "births", "abs", "text"))
-        .unionByName(tagged_rows(deaths, "deaths", "abs", "text"))
-    )
-
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.persist()
-        batches.write_batch(changed, tables["sums"], batch_id)
-        state_years = changed.filter(in_domain(domain, sexes=False)).select("state", "year").distinct()
-        state_years = state_years.persist()
-        cells = refresh_cells(spark, read_sums(spark, tables["sums"]), state_years, domain).persist()
+    rows = stacked_rows({"population": (population, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")})
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        delta = delta_sums(batch, "text").filter(in_domain(domain, sexes=False))
+        batches.write_batch(delta, tables["sums"], batch_id)
+        written = batches.read_batch(spark, tables["sums"], batch_id)
+        state_years = written.select("state", "year").distinct()
+        cells = refresh_cells(spark, read_sums(spark, tables["sums"]), state_years, domain)
         batches.write_batch(cells, tables["panel"], batch_id)
-        batches.write_batch(quality.merge_diagnostics(cells.drop("position")), tables["diagnostics"], batch_id)
-        for df in (cells, state_years, changed):
-            df.unpersist()
+        panel_rows = batches.read_batch(spark, tables["panel"], batch_id).drop("position")
+        batches.write_batch(quality.merge_diagnostics(panel_rows), tables["diagnostics"], batch_id)
 
-    writer = running_sums(rows).writeStream.outputMode("update").foreachBatch(per_batch)
-    batches.run_until_caught_up(writer, checkpoint)
+    batches.run_until_caught_up(rows.writeStream.foreachBatch(per_batch), checkpoint)
 
 
 def read_panel(spark: SparkSession, panel_table: str, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
