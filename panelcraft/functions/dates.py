@@ -1,9 +1,10 @@
 """Calendar years from the date texts of statistical releases.
 
 Accepted forms: ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS``, ``DD/MM/YYYY`` or
-``MM/DD/YYYY``, and ``YYYY``; each must be a real calendar date. Spark's
-``try_to_date`` / ``try_to_timestamp`` validate the calendar; a regex guard in
-front keeps the parser off texts that cannot match.
+``MM/DD/YYYY``, and ``YYYY``; each must be a real calendar date (month 1-12, a day
+that exists in that month, leap years included, and a time within the day). The
+shape is checked with a regex and the calendar with integer arithmetic, which keeps
+the expression in generated code; no date parser runs per row.
 """
 
 from __future__ import annotations
@@ -19,27 +20,43 @@ _SLASH_DATE = r"^\d{2}/\d{2}/\d{4}$"
 _YEAR_ONLY = r"^\d{4}$"
 
 
-def _parses(s: Column, fn: str, fmt: str) -> Column:
-    return F.call_function(fn, s, F.lit(fmt)).isNotNull()
+def _int(s: Column, start: int, length: int) -> Column:
+    return s.substr(start, length).try_cast("int")
+
+
+def _is_leap(y: Column) -> Column:
+    return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+
+
+def _real_date(y: Column, m: Column, d: Column) -> Column:
+    """Year, month and day name a day of the proleptic Gregorian calendar."""
+    days = (
+        F.when(m == 2, F.when(_is_leap(y), F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+    return (y > 0) & m.between(1, 12) & (d >= 1) & (d <= days)
+
+
+def _real_time(h: Column, mi: Column, sec: Column) -> Column:
+    return h.between(0, 23) & mi.between(0, 59) & sec.between(0, 59)
 
 
 def year_of_date(c: Column | str) -> Column:
     """Year of a date text in one of the accepted forms, else null. Outer white space is ignored."""
     s = strip(c)
-    head = s.substr(1, 4).cast("int")
-    tail = s.substr(7, 4).cast("int")
-    year = (
-        F.when(s.rlike(_YEAR_ONLY), head)
-        .when(s.rlike(_ISO_DATE) & _parses(s, "try_to_date", "yyyy-MM-dd"), head)
-        .when(s.rlike(_ISO_DATETIME) & _parses(s, "try_to_timestamp", "yyyy-MM-dd HH:mm:ss"), head)
-        .when(
-            s.rlike(_SLASH_DATE)
-            & (_parses(s, "try_to_date", "dd/MM/yyyy") | _parses(s, "try_to_date", "MM/dd/yyyy")),
-            tail,
-        )
+    head = _int(s, 1, 4)
+    iso = _real_date(head, _int(s, 6, 2), _int(s, 9, 2))
+    clock = _real_time(_int(s, 12, 2), _int(s, 15, 2), _int(s, 18, 2))
+    tail = _int(s, 7, 4)
+    first, second = _int(s, 1, 2), _int(s, 4, 2)
+    slash = _real_date(tail, second, first) | _real_date(tail, first, second)
+    return (
+        F.when(s.rlike(_YEAR_ONLY), F.when(head > 0, head))
+        .when(s.rlike(_ISO_DATE), F.when(iso, head))
+        .when(s.rlike(_ISO_DATETIME), F.when(iso & clock, head))
+        .when(s.rlike(_SLASH_DATE), F.when(slash, tail))
     )
-    # Year zero is not a calendar year.
-    return F.when(year > 0, year)
 
 
 def year_lenient(c: Column | str) -> Column:

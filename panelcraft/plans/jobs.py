@@ -183,10 +183,14 @@ def normalize_category_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def stringify_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population rows per cleaned state and sex, missing labels kept as ``Nan``."""
     pop = Sources(spark, base_dir).population("state", "sex")
-    keyed = pop.select(
-        normalize_region(stringify("state")).alias("state"), normalize_category(stringify("sex")).alias("sex")
+    # Count per raw pair first; the labels are then cleaned on a few hundred rows.
+    raw = pop.groupBy("state", "sex").agg(F.count(F.lit(1)).alias("rows"))
+    keyed = raw.select(
+        normalize_region(stringify("state")).alias("state"),
+        normalize_category(stringify("sex")).alias("sex"),
+        "rows",
     )
-    return keyed.groupBy("state", "sex").agg(F.count(F.lit(1)).alias("rows"))
+    return keyed.groupBy("state", "sex").agg(F.sum("rows").alias("rows"))
 
 
 # ---------------------------------------------------------------- cleaning and grouping
@@ -240,27 +244,31 @@ def total_detail_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.total_detail_consistency(cleaned)
 
 
-def _students(spark: SparkSession, base_dir: str) -> DataFrame:
+def _raw_student_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrolment summed per raw (state, year, sex); labels are cleaned after this, on
+    one row per raw label pair instead of one per school row."""
     enrol = Sources(spark, base_dir).enrolment("state", "year", "sex", "students")
-    return enrol.select(
-        normalize_region(stringify("state")).alias("state"),
-        F.col("year"),
-        normalize_category(stringify("sex")).alias("sex"),
-        F.col("students"),
-    ).filter(F.col("year").isNotNull())
+    return enrol.filter(F.col("year").isNotNull()).groupBy("state", "year", "sex").agg(
+        F.sum("students").alias("students")
+    )
 
 
 def students_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Primary enrolment summed per cleaned state, year and sex (national rows included)."""
-    return _students(spark, base_dir).groupBy(*KEYS).agg(
-        F.coalesce(F.sum("students"), F.lit(0)).cast("long").alias("students")
+    raw = _raw_student_sums(spark, base_dir)
+    keyed = raw.select(
+        normalize_region(stringify("state")).alias("state"),
+        "year",
+        normalize_category(stringify("sex")).alias("sex"),
+        "students",
     )
+    return keyed.groupBy(*KEYS).agg(F.coalesce(F.sum("students"), F.lit(0)).cast("long").alias("students"))
 
 
 def national_total_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """National enrolment rows against the sum of all area rows, per year and sex."""
-    enrol = Sources(spark, base_dir).enrolment("state", "year", "sex", "students")
-    rows = enrol.select(
+    raw = _raw_student_sums(spark, base_dir)
+    rows = raw.select(
         normalize_region("state").alias("state"), "year", normalize_category("sex").alias("sex"), "students"
     )
     return quality.national_total_check(rows).select("year", "sex", "national", "areas", "difference")

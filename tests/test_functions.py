@@ -68,6 +68,12 @@ def test_year_lenient_forms(spark):
     assert _map(spark, year_lenient, values) == expected
 
 
+def test_year_calendar_edges(spark):
+    values = ["2005-01-01 23:59:59", "2005-01-01 24:00:00", "2005-01-01 10:60:00", "29/02/2000", "29/02/1900", "02/29/2004", "2004-04-31", "2004-00-10"]
+    expected = [2005, None, None, 2000, None, 2004, None, None]
+    assert _map(spark, year_lenient, values) == expected
+
+
 def test_year_strict_fails_on_bad_text(spark):
     assert _map(spark, year_strict, ["2001-01-01", None, "", "01/07/2009"]) == [2001, None, None, 2009]
     with pytest.raises(Exception, match="unparseable date"):
