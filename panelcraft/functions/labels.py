@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from panelcraft import config
 
-# Leading or trailing white space of any Unicode kind (tabs, no-break spaces, ...).
-_OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A text made only of letters and plain spaces, where initcap already title-cases correctly.
 _LETTERS_AND_SPACES = r"^[\p{L} ]*$"
 # Alternating runs of letters and non-letters.
@@ -24,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove outer white space of every Unicode kind; inner white space is kept."""
-    return F.regexp_replace(_col(c), _OUTER_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_label(c: Column | str) -> Column:

@@ -24,6 +24,7 @@ from panelcraft.functions import (
     rate_guarded,
     rate_unguarded,
     stringify,
+    strip,
     title_case,
     to_number_lenient,
     year_lenient,
@@ -127,7 +128,7 @@ def year_strict_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year of every distinct date text of the population total slice; fails on a bad date."""
     pop = Sources(spark, base_dir).population("date", "sex", "age", "ethnicity")
     dates = mark_total_slice(pop).filter("in_slice").select("date").filter(F.col("date").isNotNull())
-    dates = dates.filter(F.regexp_replace("date", r"(?U)^\s+|\s+$", "") != "").distinct()
+    dates = dates.filter(strip("date") != "").distinct()
     return dates.select("date", year_strict("date").alias("year"))
 
 

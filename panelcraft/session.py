@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +63,14 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a
+    DataFrame reading it.
 
     Used for small aggregated results that several later steps read: they are
-    computed once, and a lost executor does not send the job back to the raw scans.
+    computed once (one job, unlike an uncached ``checkpoint()``), the planner sees
+    their real size, and a lost executor does not send the job back to the raw scans.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/panelcraft-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,6 +14,7 @@ ROWS = "state string, district string, year int, population double"
 
 
 def test_csv_round_trip_keeps_padding_and_nulls(spark, scratch_dir):
+    # Made-up rows for the test: padding, a comma, quotes, empty text and nulls.
     rows = [(" Kedah ", "01", 2001, 1.5), ("a,b", None, 2002, None), ('say "hi"', "", 2003, 12345678.0), ("", "x", None, 0.0)]
     df = spark.createDataFrame(rows, ROWS)
     back = csvio.write_and_read_back(df, f"{scratch_dir}/plain")

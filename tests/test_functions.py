@@ -1,4 +1,6 @@
-"""Label, date and number expressions, including cases where Spark's obvious call differs."""
+"""Label, date and number expressions, including cases where Spark's obvious call differs.
+
+All label and date texts below are made up for the test."""
 
 from __future__ import annotations
 
