@@ -10,6 +10,7 @@ table, whose size is bounded by the domain, so its joins are broadcast.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,20 +166,46 @@ def _vital_inputs(pop: DataFrame, births: DataFrame, deaths: DataFrame) -> dict[
     return {"population": (pop, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")}
 
 
+@dataclass(frozen=True)
+class Corrections:
+    """Switchable corrections of the gender panel.
+
+    totals_only      sum only total rows (age and ethnicity ``overall``; counts have no
+                     age), instead of totals and their detail rows together
+    fill_gaps_only   split a ``Both`` total only for a state-year reporting neither a
+                     Male nor a Female count, instead of adding its parts to them
+    aliases          table (alias, state) mapping cleaned names to preferred names
+    population_unit  persons per unit of population (1000 when it is in thousands)
+    """
+
+    totals_only: bool = False
+    fill_gaps_only: bool = False
+    aliases: DataFrame | None = None
+    population_unit: float = 1.0
+
+
+NO_CORRECTIONS = Corrections()
+
+
 def build_gender_panel(
     spark: SparkSession,
     pop: DataFrame,
     births: DataFrame,
     deaths: DataFrame,
     domain: Domain = config.DEFAULT_DOMAIN,
+    corrections: Corrections = NO_CORRECTIONS,
 ) -> DataFrame:
     """Population panel plus allocated births and deaths, guarded rates and natural increase.
 
     Counts with a missing state or sex never reach a domain cell, so one cleaning
     rule serves all three cubes.
     """
-    sums = measure_sums(_vital_inputs(pop, births, deaths), domain)
-    return gender_from_sums(spark, sums, domain)
+    inputs = _vital_inputs(pop, births, deaths)
+    if corrections.totals_only or corrections.aliases is not None:
+        sums = corrected_sums(inputs, domain, corrections)
+    else:
+        sums = measure_sums(inputs, domain)
+    return gender_from_sums(spark, sums, domain, corrections.fill_gaps_only, corrections.population_unit)
 
 
 def build_resilient_panel(
@@ -296,6 +323,25 @@ def apply_aliases(sums: DataFrame, aliases: DataFrame, value: str = "value", key
     return mapped.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
+def corrected_sums(inputs: dict[str, tuple[DataFrame, str]], domain: Domain, corrections: Corrections) -> DataFrame:
+    """``measure_sums`` with the row and name corrections: only total rows, if asked, and
+    state names mapped through the aliases before the domain's state cut."""
+    overall = config.TOTAL_AGE_LABEL
+    rows = stacked_rows(inputs, extra={"age": overall, "ethnicity": overall})
+    if corrections.totals_only:
+        cleaned = with_cleaned(rows, ("age", "ethnicity"))
+        rows = cleaned.filter(
+            F.coalesce((F.col("_clean_age") == overall) & (F.col("_clean_ethnicity") == overall), F.lit(False))
+        )
+    # Aliases may map a state into the domain, so the state cut waits until after them.
+    cleaned_rows = clean_cube(rows, "raw_value", "text", keep=("measure",))
+    cleaned_rows = cleaned_rows.filter(in_domain(domain, states=False, sexes=False))
+    sums = sum_by_keys(cleaned_rows, "value", ("measure", *KEYS))
+    if corrections.aliases is not None:
+        sums = apply_aliases(sums, corrections.aliases)
+    return cut_lineage(sums.filter(in_domain(domain, sexes=False)))
+
+
 def build_gender_panel_corrected(
     spark: SparkSession,
     pop: DataFrame,
@@ -304,19 +350,8 @@ def build_gender_panel_corrected(
     aliases: DataFrame,
     domain: Domain = config.DEFAULT_DOMAIN,
 ) -> DataFrame:
-    """The gender panel with the corrections: only total rows are summed (age and
-    ethnicity ``overall``; counts have no age), aliases are applied, a ``Both`` total
-    only fills state-years without Male or Female counts, and rates use population in
-    thousands."""
-    overall = config.TOTAL_AGE_LABEL
-    stacked = stacked_rows(_vital_inputs(pop, births, deaths), extra={"age": overall, "ethnicity": overall})
-    cleaned = with_cleaned(stacked, ("age", "ethnicity"))
-    totals_only = cleaned.filter(
-        F.coalesce((F.col("_clean_age") == overall) & (F.col("_clean_ethnicity") == overall), F.lit(False))
-    )
-    # Aliases may map a state into the domain, so the state cut waits until after them.
-    rows = clean_cube(totals_only, "raw_value", "text", keep=("measure",))
-    rows = rows.filter(in_domain(domain, states=False, sexes=False))
-    partial = sum_by_keys(rows, "value", ("measure", *KEYS))
-    sums = cut_lineage(apply_aliases(partial, aliases).filter(in_domain(domain, sexes=False)))
-    return gender_from_sums(spark, sums, domain, fill_gaps=True, denominator_unit=1000.0)
+    """The gender panel with every correction on: only total rows summed, aliases
+    applied, ``Both`` totals only filling gaps, and rates per 1000 persons for
+    population in thousands."""
+    corrections = Corrections(totals_only=True, fill_gaps_only=True, aliases=aliases, population_unit=1000.0)
+    return build_gender_panel(spark, pop, births, deaths, domain, corrections)

@@ -480,6 +480,54 @@ STATE_YEAR_COVERAGE_SQL = (
     f"LEFT JOIN ({_coverage_counts('death_counts', 'abs', 'deaths')}) d USING (state, year)"
 )
 
+def _corrected_sums(table: str, measure: str, with_age: bool) -> str:
+    """Sums of total rows only, state names mapped through region_aliases."""
+    cond = f"{_clean('ethnicity')} = 'overall'"
+    if with_age:
+        cond += f" AND {_clean('age')} = 'overall'"
+    cube = (
+        f"SELECT * FROM (SELECT {_region(_NAN_STATE)} AS state, {_year('date')} AS year, "
+        f"{_category(_NAN_SEX)} AS sex, {_nan_null(measure)} AS value FROM {table} "
+        f"WHERE coalesce({cond}, FALSE)) WHERE year IS NOT NULL"
+    )
+    mapped = (
+        f"SELECT coalesce(a.state, c.state) AS state, c.year, c.sex, c.value FROM ({cube}) c "
+        "LEFT JOIN region_aliases a ON c.state = a.alias"
+    )
+    return f"SELECT state, year, sex, coalesce(sum(value), 0)::DOUBLE AS count FROM ({mapped}) GROUP BY ALL"
+
+
+def _allocate_gaps(sums: str, weights: str) -> str:
+    """Both totals split only for state-years without a Male or Female sum."""
+    gaps = (
+        f"SELECT * FROM ({sums}) t WHERE NOT EXISTS (SELECT 1 FROM ({sums}) m "
+        "WHERE m.sex IN ('Male', 'Female') AND m.state = t.state AND m.year = t.year)"
+    )
+    parts = _split(gaps, weights, False)
+    return (
+        "SELECT state, year, sex, sum(count) AS count FROM ("
+        f"SELECT state, year, sex, count FROM ({sums}) WHERE sex IN ('Male', 'Female') "
+        f"UNION ALL SELECT state, year, 'Male', male FROM ({parts}) "
+        f"UNION ALL SELECT state, year, 'Female', female FROM ({parts})) GROUP BY state, year, sex"
+    )
+
+
+_CORRECTED_POP_PANEL = (
+    "SELECT g.state, g.year, g.sex, g.position, coalesce(p.count, 0.0) AS population FROM "
+    f"({_GRID}) g LEFT JOIN ({_corrected_sums('population_estimates', 'population', True)}) p USING (state, year, sex)"
+)
+_CORRECTED_WEIGHTS = (
+    "SELECT state, year, avg(CASE WHEN sex = 'Male' THEN population END) AS m, "
+    f"avg(CASE WHEN sex = 'Female' THEN population END) AS f FROM ({_CORRECTED_POP_PANEL}) GROUP BY state, year"
+)
+
+GENDER_PANEL_CORRECTED_SQL = f"SELECT {_PANEL_COLUMNS} FROM (" + _finish(
+    _CORRECTED_POP_PANEL,
+    _allocate_gaps(_corrected_sums("birth_counts", "abs", False), _CORRECTED_WEIGHTS),
+    _allocate_gaps(_corrected_sums("death_counts", "abs", False), _CORRECTED_WEIGHTS),
+    unit=" * 1000",
+) + ")"
+
 # Queries whose result is stated here, by job name.
 SQL = {
     "population_totals": POPULATION_TOTALS_SQL,
@@ -535,4 +583,5 @@ SQL = {
     "population_stream_ingest": POPULATION_STREAM_INGEST_SQL,
     "latest_revision_upsert": LATEST_REVISION_UPSERT_SQL,
     "state_year_coverage": STATE_YEAR_COVERAGE_SQL,
+    "gender_panel_corrected": GENDER_PANEL_CORRECTED_SQL,
 }

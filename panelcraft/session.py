@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session setting naming the folder jobs write their tables to.
-OUTPUT_DIR_CONF = "panelcraft.output.dir"
+OUTPUT_DIR_CONF = "spark.panelcraft.output.dir"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "panelcraft") -> SparkSession:
@@ -45,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables: ``panelcraft.output.dir``, else
+    """Folder under which jobs write their tables: ``spark.panelcraft.output.dir``, else
     a folder beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:

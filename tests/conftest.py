@@ -50,7 +50,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("panelcraft.output.dir", f"{scratch}/output")
+        .config("spark.panelcraft.output.dir", f"{scratch}/output")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
