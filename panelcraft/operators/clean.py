@@ -87,16 +87,6 @@ def sum_by_keys(df: DataFrame, name: str = "value", keys: tuple[str, ...] = KEYS
     return df.groupBy(*keys).agg(sum_or_zero("value").alias(name))
 
 
-def total_slice(df: DataFrame, with_age: bool = True) -> Column:
-    """Predicate for the cube's total rows: sex ``both``, age and ethnicity ``overall``."""
-    cond = (clean_label("sex") == config.TOTAL_SEX_LABEL) & (
-        clean_label("ethnicity") == config.TOTAL_ETHNICITY_LABEL
-    )
-    if with_age:
-        cond = cond & (clean_label("age") == config.TOTAL_AGE_LABEL)
-    return F.coalesce(cond, F.lit(False))
-
-
 def with_cleaned(df: DataFrame, columns: tuple[str, ...], prefix: str = "_clean_") -> DataFrame:
     """Add stripped, lower-cased copies of label columns, cleaned once per distinct value."""
     return derive_by_lookup(df, {f"{prefix}{c}": (c, clean_label) for c in columns})

@@ -13,11 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft import config
 from panelcraft.config import DEFAULT_DOMAIN
 from panelcraft.functions import (
     clean_label,
-    nan_to_null,
     net_change,
     normalize_category,
     normalize_region,

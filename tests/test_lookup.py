@@ -1,0 +1,24 @@
+"""Deriving columns through a lookup of distinct values gives exactly the row-by-row result,
+including nulls, and the size guard switches to the row-by-row path."""
+
+from __future__ import annotations
+
+from compare import rows_of_spark
+from panelcraft.functions import clean_label, normalize_category, normalize_region, stringify, year_lenient
+from panelcraft.operators.lookup import derive_by_lookup
+
+
+def test_lookup_equals_row_by_row(spark, odd_dir):
+    pop = spark.read.parquet(f"{odd_dir}/population_estimates.parquet").select("state", "sex", "date", "age")
+    derived = {
+        "region": ("state", lambda c: normalize_region(stringify(c))),
+        "category": ("sex", normalize_category),
+        "year": ("date", year_lenient),
+        "age_clean": ("age", clean_label),
+    }
+    looked_up = derive_by_lookup(pop, derived)
+    row_by_row = derive_by_lookup(pop, derived, max_values=3)
+    assert "BroadcastHashJoin" in looked_up._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in row_by_row._jdf.queryExecution().executedPlan().toString()
+    columns = ["state", "sex", "date", "age", *derived]
+    assert rows_of_spark(looked_up.select(columns)) == rows_of_spark(row_by_row.select(columns))
