@@ -9,33 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelcraft import config
 from panelcraft.config import Domain
 from panelcraft.operators.clean import KEYS, in_domain
 
-_GRID_SCHEMA = StructType(
-    [
-        StructField("state", StringType(), False),
-        StructField("year", IntegerType(), False),
-        StructField("sex", StringType(), False),
-        StructField("position", IntegerType(), False),
-    ]
-)
-
 
 def key_grid(spark: SparkSession, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
     """Cartesian product of the domain, with each cell's 1-based position in reporting
-    order (state list order, then year, then the sex list order)."""
-    rows = []
-    position = 0
-    for state in domain.states:
-        for year in domain.years:
-            for sex in domain.sexes:
-                position += 1
-                rows.append((state, year, sex, position))
-    return spark.createDataFrame(rows, _GRID_SCHEMA)
+    order (state list order, then year, then the sex list order).
+
+    Cell ``i`` of ``range(size)`` decodes to its state, year and sex by integer
+    division, so the grid is one generated relation: no cross join, nothing built
+    on the Python side.
+    """
+    n_years, n_sexes = len(domain.years), len(domain.sexes)
+    i = F.col("id")
+    states = F.array(*[F.lit(s) for s in domain.states])
+    sexes = F.array(*[F.lit(s) for s in domain.sexes])
+    cells = spark.range(0, domain.size, 1, numPartitions=1)
+    return cells.select(
+        F.element_at(states, (i / (n_years * n_sexes)).cast("int") + 1).alias("state"),
+        (F.lit(domain.first_year) + ((i / n_sexes).cast("int") % n_years)).cast("int").alias("year"),
+        F.element_at(sexes, (i % n_sexes).cast("int") + 1).alias("sex"),
+        (i + 1).cast("int").alias("position"),
+    )
 
 
 def restrict_to_domain(facts: DataFrame, domain: Domain, sexes: bool = True) -> DataFrame:
