@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 BOM = "\ufeff"
 
-# Text keeps its padding; null and empty text are both an empty field.
+# Text keeps its padding; null and empty text are both an empty field; a quote inside
+# a quoted field is doubled, as spreadsheet and BI tools expect.
 _WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
@@ -18,6 +20,7 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

@@ -24,7 +24,10 @@ def test_csv_round_trip_keeps_padding_and_nulls(spark, scratch_dir):
     )
     assert rows_of_spark(back) == rows_of_spark(expected)
     for part in glob.glob(f"{scratch_dir}/plain/part-*.csv"):
-        assert not open(part, "rb").read(3) == b"\xef\xbb\xbf"
+        content = open(part, "rb").read()
+        assert not content.startswith(b"\xef\xbb\xbf")
+        if b"say" in content:
+            assert b'"say ""hi"""' in content
 
 
 def test_bom_in_every_part_file(spark, scratch_dir):
