@@ -187,7 +187,7 @@ def learn_rules(
         known.select(
             *features,
             (F.col(label) == 0).alias("bad"),
-            (F.pmod(F.xxhash64(*features), F.lit(3)) < 2).alias("grow"),
+            (F.pmod(F.xxhash64(*examples.columns), F.lit(3)) < 2).alias("grow"),
             F.array(*(bin_of(f) for f in features if cuts[f])).alias("bins"),
         )
     )
