@@ -42,15 +42,20 @@ def _real_time(h: Column, mi: Column, sec: Column) -> Column:
     return h.between(0, 23) & mi.between(0, 59) & sec.between(0, 59)
 
 
-def year_of_date(c: Column | str) -> Column:
-    """Year of a date text in one of the accepted forms, else null. Outer white space is ignored."""
+def year_of_date(c: Column | str, month_first: bool = True) -> Column:
+    """Year of a date text in one of the accepted forms, else null. Outer white space is ignored.
+
+    Without ``month_first``, ``MM/DD/YYYY`` is not accepted.
+    """
     s = strip(c)
     head = _int(s, 1, 4)
     iso = _real_date(head, _int(s, 6, 2), _int(s, 9, 2))
     clock = _real_time(_int(s, 12, 2), _int(s, 15, 2), _int(s, 18, 2))
     tail = _int(s, 7, 4)
     first, second = _int(s, 1, 2), _int(s, 4, 2)
-    slash = _real_date(tail, second, first) | _real_date(tail, first, second)
+    slash = _real_date(tail, second, first)
+    if month_first:
+        slash = slash | _real_date(tail, first, second)
     return (
         F.when(s.rlike(_YEAR_ONLY), F.when(head > 0, head))
         .when(s.rlike(_ISO_DATE), F.when(iso, head))

@@ -22,9 +22,8 @@ from panelcraft.functions import (
     normalize_region,
     stringify,
     sum_or_zero,
-    year_lenient,
+    year_of_date,
 )
-from panelcraft.operators.lookup import derive_by_lookup
 
 KEYS = ("state", "year", "sex")
 
@@ -43,21 +42,14 @@ def clean_cube(
     """Rows of a cube with normalised ``state``/``sex``, ``year`` from the date and ``value``.
 
     The measure's NaN becomes null. Rows without a year are dropped, and with
-    ``missing="drop"`` so are rows with a null state or sex. Labels and date texts
-    are cleaned once per distinct value (``derive_by_lookup``).
+    ``missing="drop"`` so are rows with a null state or sex. Jobs that only sum the
+    measure pass their rows through ``raw_sums`` first, which leaves few rows to clean.
     """
-    derived = {
-        "_state": ("state", _label_rule(normalize_region, missing)),
-        "_sex": ("sex", _label_rule(normalize_category, missing)),
-    }
-    if year_column == "date":
-        derived["_year"] = ("date", year_lenient)
-    mapped = derive_by_lookup(df, derived)
-    year = F.col("_year") if year_column == "date" else F.col(year_column)
-    out = mapped.select(
-        F.col("_state").alias("state"),
+    year = year_of_date("date", month_first=False) if year_column == "date" else F.col(year_column)
+    out = df.select(
+        _label_rule(normalize_region, missing)(F.col("state")).alias("state"),
         year.alias("year"),
-        F.col("_sex").alias("sex"),
+        _label_rule(normalize_category, missing)(F.col("sex")).alias("sex"),
         *[F.col(k) for k in keep],
         nan_to_null(F.col(measure)).cast("double").alias("value"),
     )
@@ -67,6 +59,16 @@ def clean_cube(
     return out
 
 
+def raw_sums(df: DataFrame, measure: str, *more: str) -> DataFrame:
+    """``measure`` summed per raw state, date and sex (and ``more``), before any cleaning.
+
+    Partial sums are made where the rows are read, so labels are cleaned once per
+    distinct combination instead of once per row. A group without values stays null.
+    """
+    value = nan_to_null(F.col(measure)).cast("double")
+    return df.groupBy("state", "date", "sex", *more).agg(F.sum(value).alias(measure))
+
+
 def in_domain(domain: Domain, states: bool = True, years: bool = True, sexes: bool = True) -> Column:
     """Predicate keeping keys inside the domain; a missing value never matches."""
     cond = F.lit(True)
@@ -88,8 +90,8 @@ def sum_by_keys(df: DataFrame, name: str = "value", keys: tuple[str, ...] = KEYS
 
 
 def with_cleaned(df: DataFrame, columns: tuple[str, ...], prefix: str = "_clean_") -> DataFrame:
-    """Add stripped, lower-cased copies of label columns, cleaned once per distinct value."""
-    return derive_by_lookup(df, {f"{prefix}{c}": (c, clean_label) for c in columns})
+    """Add stripped, lower-cased copies of label columns."""
+    return df.withColumns({f"{prefix}{c}": clean_label(c) for c in columns})
 
 
 def mark_total_slice(df: DataFrame, with_age: bool = True, name: str = "in_slice") -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft import config
-from panelcraft.functions import nan_to_null, normalize_region, year_lenient
+from panelcraft.functions import nan_to_null, normalize_region, year_of_date
 from panelcraft.operators.clean import KEYS
-from panelcraft.operators.lookup import derive_by_lookup
 
 
 def coverage_row(panel: DataFrame, name: str, expected: int, warn_below: int = config.COVERAGE_WARN_BELOW) -> DataFrame:
@@ -133,10 +132,7 @@ def conflicting_cells(pop: DataFrame, measure: str = "population") -> DataFrame:
     aggregate, without a distinct.
     """
     v = nan_to_null(F.col(measure))
-    # The cleaned state and year are functions of the cell, so grouping by them too
-    # keeps the cells as they are; each distinct label is cleaned once.
-    keyed = derive_by_lookup(pop, {"_region": ("state", normalize_region), "_year": ("date", year_lenient)})
-    per_cell = keyed.groupBy(*CELL, "_region", "_year").agg(
+    per_cell = pop.groupBy(*CELL).agg(
         F.min(v).alias("lo"),
         F.max(v).alias("hi"),
         F.count_if(v.isNull()).alias("missing"),
@@ -144,8 +140,8 @@ def conflicting_cells(pop: DataFrame, measure: str = "population") -> DataFrame:
     )
     conflict = (F.col("lo") < F.col("hi")) | ((F.col("missing") > 0) & (F.col("present") > 0))
     cells = per_cell.select(
-        F.col("_region").alias("state"),
-        F.col("_year").alias("year"),
+        normalize_region("state").alias("state"),
+        year_of_date("date", month_first=False).alias("year"),
         conflict.alias("conflicting"),
     )
     return cells.groupBy("state", "year").agg(

@@ -30,8 +30,7 @@ from panelcraft.functions import (
 )
 from panelcraft.operators import allocate as alloc
 from panelcraft.operators import quality
-from panelcraft.operators.lookup import derive_by_lookup
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, mark_total_slice, sum_by_keys
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, mark_total_slice, raw_sums, sum_by_keys
 from panelcraft.operators.panel import (
     attach_position,
     complete_panel,
@@ -51,7 +50,7 @@ from panelcraft.operators.schema import (
     year_column_index,
 )
 from panelcraft.plans import landing as landing_plan
-from panelcraft.plans import panels, vitals
+from panelcraft.plans import panels, revisions, vitals
 from panelcraft.session import output_path
 from panelcraft.sources import csvio
 from panelcraft.sources import landing as landing_src
@@ -127,7 +126,8 @@ def year_strict_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     pop = Sources(spark, base_dir).population("date", "sex", "age", "ethnicity")
     dates = mark_total_slice(pop).filter("in_slice").select("date").filter(F.col("date").isNotNull())
     dates = dates.filter(strip("date") != "").distinct()
-    return dates.select("date", year_strict("date").alias("year"))
+    # The filter reads every year, so a bad date also fails a job that only counts rows.
+    return dates.select("date", year_strict("date").alias("year")).filter("year IS NOT NULL")
 
 
 def year_lenient_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,12 +198,12 @@ def stringify_label(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population per cleaned state, year and sex over every cube row; null keys dropped."""
     pop = Sources(spark, base_dir).population(*CUBE_COLUMNS)
-    return sum_by_keys(clean_cube(pop, "population", "drop"), "population")
+    return sum_by_keys(clean_cube(raw_sums(pop, "population"), "population", "drop"), "population")
 
 
 def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct cleaned (state, year, sex) keys of the population cube."""
-    pop = Sources(spark, base_dir).population("state", "date", "sex")
+    pop = Sources(spark, base_dir).population("state", "date", "sex").distinct()
     return clean_cube(pop.withColumn("population", F.lit(0.0)), "population", "text").select(*KEYS).distinct()
 
 
@@ -238,8 +238,8 @@ def conflicting_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def total_detail_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population of total rows against detail rows and against all rows together."""
     pop = Sources(spark, base_dir).population("state", "date", "sex", "age", "ethnicity", "population")
-    rows = clean_cube(pop, "population", "drop", keep=("age", "ethnicity"))
-    cleaned = derive_by_lookup(rows, {"age": ("age", clean_label), "ethnicity": ("ethnicity", clean_label)})
+    rows = clean_cube(raw_sums(pop, "population", "age", "ethnicity"), "population", "drop", keep=("age", "ethnicity"))
+    cleaned = rows.withColumns({"age": clean_label("age"), "ethnicity": clean_label("ethnicity")})
     return quality.total_detail_consistency(cleaned)
 
 
@@ -340,6 +340,34 @@ def resilient_panel_unsplit(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel
 
 
+def rate_panel_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The resilient panel in persons: every population source is converted by its declared
+    unit. Sources without one are left out and reported with their row counts."""
+    src = Sources(spark, base_dir)
+    published = (
+        src.population(*CUBE_COLUMNS)
+        .withColumn("source", F.lit(T.POPULATION))
+        .unionByName(src.table(T.REGIONAL, "source", *CUBE_COLUMNS))
+    )
+    units = src.table(T.UNITS, "source", "persons_per_unit")
+    undeclared = published.groupBy("source").agg(F.count(F.lit(1)).alias("rows")).join(units, "source", "left_anti")
+    _report(spark, base_dir, "population_without_unit", undeclared)
+    persons = raw_sums(published, "population", "source").join(units, "source")
+    persons = persons.withColumn("population", F.col("population") * F.col("persons_per_unit"))
+    panel = panels.build_resilient_panel(spark, persons, *_cubes(spark, base_dir)[1:])
+    return _publish_panel(spark, base_dir, "rate_panel_per_person", panel)
+
+
+def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every release of each published population cell, with its change against the one before."""
+    return revisions.revision_history(Sources(spark, base_dir).population(*revisions.CELL, "released_at", "population"))
+
+
+def population_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total population per state and year as it stood at the end of each publication year."""
+    return revisions.population_vintages(Sources(spark, base_dir).population(*revisions.CELL, "released_at", "population"))
+
+
 def merge_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state and year totals of the resilient panel and its row count; written as CSV."""
     panel = _publish_panel(spark, base_dir, "resilient_panel", _resilient(spark, base_dir))

@@ -20,7 +20,7 @@ from panelcraft import config
 from panelcraft.config import Domain
 from panelcraft.functions import fill_zero_cast, rate_guarded
 from panelcraft.operators import allocate as alloc
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys, with_cleaned
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, raw_sums, sum_by_keys, with_cleaned
 from panelcraft.operators.panel import complete_panel, key_grid, pivot_members, restrict_to_domain
 from panelcraft.session import cut_lineage
 
@@ -40,7 +40,7 @@ def population_sums(pop: DataFrame, missing: str = "text", domain: Domain | None
     With ``domain`` the rows are cut to its states and years (and sexes, if asked)
     before the aggregate.
     """
-    rows = clean_cube(pop, "population", missing)
+    rows = clean_cube(raw_sums(pop, "population"), "population", missing)
     if domain is not None:
         rows = rows.filter(in_domain(domain, sexes=sexes))
     return sum_by_keys(rows, "population")
@@ -48,7 +48,7 @@ def population_sums(pop: DataFrame, missing: str = "text", domain: Domain | None
 
 def count_sums(counts: DataFrame, missing: str = "drop", domain: Domain | None = None, measure: str = "abs") -> DataFrame:
     """Births or deaths per (state, year, sex); the domain cut keeps every sex label."""
-    rows = clean_cube(counts, measure, missing)
+    rows = clean_cube(raw_sums(counts, measure), measure, missing)
     if domain is not None:
         rows = rows.filter(in_domain(domain, sexes=False))
     return sum_by_keys(rows, "count")
@@ -89,10 +89,10 @@ def measure_sums(
     """Sums per (measure, state, year, sex) of several cubes, cut to the domain's states
     and years (and sexes, if asked), computed in one pass and checkpointed.
 
-    Every raw table is scanned once for its labels and once for its values; all
-    later panel steps read the small checkpointed result.
+    Every raw table is scanned once; all later panel steps read the small
+    checkpointed result.
     """
-    rows = clean_cube(stacked_rows(inputs), "raw_value", missing, keep=("measure",))
+    rows = clean_cube(raw_sums(stacked_rows(inputs), "raw_value", "measure"), "raw_value", missing, keep=("measure",))
     rows = rows.filter(in_domain(domain, sexes=sexes))
     return cut_lineage(sum_by_keys(rows, "value", ("measure", *KEYS)))
 
@@ -327,7 +327,8 @@ def corrected_sums(inputs: dict[str, tuple[DataFrame, str]], domain: Domain, cor
     """``measure_sums`` with the row and name corrections: only total rows, if asked, and
     state names mapped through the aliases before the domain's state cut."""
     overall = config.TOTAL_AGE_LABEL
-    rows = stacked_rows(inputs, extra={"age": overall, "ethnicity": overall})
+    stacked = stacked_rows(inputs, extra={"age": overall, "ethnicity": overall})
+    rows = raw_sums(stacked, "raw_value", "measure", "age", "ethnicity")
     if corrections.totals_only:
         cleaned = with_cleaned(rows, ("age", "ethnicity"))
         rows = cleaned.filter(

@@ -11,42 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.config import DEFAULT_DOMAIN, Domain
-from panelcraft.functions import clean_label, nan_to_null, net_change, rate_unguarded, strip, year_lenient
-from panelcraft.operators.clean import slice_flag
-from panelcraft.operators.lookup import derive_by_lookup
+from panelcraft.functions import nan_to_null, net_change, rate_unguarded, year_strict
+from panelcraft.operators.clean import slice_flag, with_cleaned
 
 
 def _slice_with_year(df: DataFrame, measure: str, name: str, with_age: bool) -> DataFrame:
     """Total-slice rows with a strict year: a date text in the slice that is not a date
-    fails the job. The year of each distinct text is parsed once; the failure is raised
-    per row, and only for rows in the slice, so junk dates elsewhere do not matter."""
+    fails the job. Only dates of rows in the slice are read, so junk elsewhere does not matter."""
     labels = ("sex", "age", "ethnicity") if with_age else ("sex", "ethnicity")
-    dated = derive_by_lookup(
-        df,
-        {
-            **{f"_clean_{c}": (c, clean_label) for c in labels},
-            "_year": ("date", year_lenient),
-            "_blank": ("date", _is_blank),
-        },
-    )
-    dated = dated.withColumn("in_slice", slice_flag(with_age))
-    year = F.when(
-        F.col("in_slice") & ~F.col("_blank"),
-        F.coalesce(
-            F.col("_year"),
-            F.raise_error(F.concat(F.lit("unparseable date: '"), F.col("date"), F.lit("'"))).cast("int"),
-        ),
-    )
+    dated = with_cleaned(df, labels).withColumn("in_slice", slice_flag(with_age))
+    year = F.when(F.col("in_slice"), year_strict("date"))
     rows = dated.select(
         "state", "district", "in_slice", year.alias("year"), nan_to_null(F.col(measure)).alias(name)
     )
     return rows.filter(F.col("in_slice") & F.col("year").isNotNull()).drop("in_slice")
 
 
-def _is_blank(c):
-    return F.coalesce(strip(c) == "", F.lit(True))
-
-
 def population_totals(pop: DataFrame, domain: Domain = DEFAULT_DOMAIN) -> DataFrame:
     """Rows of the population total slice within the domain's years: state, district, year, population."""
     rows = _slice_with_year(pop, "population", "population", with_age=True)

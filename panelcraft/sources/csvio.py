@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BOM = "\ufeff"
 
-# Text keeps its padding; null and empty text are both an empty field; a quote inside
-# a quoted field is doubled, as spreadsheet and BI tools expect.
+# Lines are built as text, so the writer adds neither separators nor quotes.
 _WRITE_OPTIONS = {
     "header": "true",
-    "escape": '"',
+    "sep": "\x01",
+    "quote": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
@@ -27,6 +28,18 @@ _READ_OPTIONS = {
 }
 
 
+def csv_line(df: DataFrame) -> Column:
+    """Each row as one CSV line. Text keeps its padding; null and empty text are both an empty
+    field; fields with commas, quotes, line ends or outer spaces are quoted, quotes doubled."""
+
+    def field(name: str) -> Column:
+        value = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(value.rlike(r'[",\r\n]|^\s|\s$'), quoted).otherwise(value), F.lit(""))
+
+    return F.concat_ws(",", *map(field, df.columns))
+
+
 def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False) -> None:
     """Overwrite ``path`` with headed UTF-8 CSV part files.
 
@@ -35,10 +48,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
     header name, and every part file repeats the header. ``single_file`` is for
     outputs of bounded size, such as a panel over a fixed key domain.
     """
-    out = df
-    if bom:
-        first = df.columns[0]
-        out = df.withColumnRenamed(first, BOM + first)
+    out = df.select(csv_line(df).alias((BOM if bom else "") + ",".join(df.columns)))
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)

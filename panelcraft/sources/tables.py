@@ -10,6 +10,8 @@ DEATHS = "death_counts"
 ENROLMENT = "primary_enrolment"
 LANDING = "landing_files"
 ALIASES = "region_aliases"
+REGIONAL = "regional_population"
+UNITS = "population_units"
 
 SOURCE_TABLES = (POPULATION, BIRTHS, DEATHS, ENROLMENT, LANDING)
 

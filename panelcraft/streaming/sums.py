@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from panelcraft import config
 from panelcraft.config import Domain
 from panelcraft.operators import quality
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, sum_by_keys
+from panelcraft.operators.clean import KEYS, clean_cube, in_domain, raw_sums, sum_by_keys
 from panelcraft.operators.panel import key_grid, order_by_position
 from panelcraft.plans import panels
 from panelcraft.plans.panels import stacked_rows
@@ -38,7 +38,7 @@ SUMS_SCHEMA = StructType(
 
 def delta_sums(batch: DataFrame, missing: str) -> DataFrame:
     """Sums of one micro-batch of stacked cube rows per measure and key."""
-    rows = clean_cube(batch, "raw_value", missing, keep=("measure",))
+    rows = clean_cube(raw_sums(batch, "raw_value", "measure"), "raw_value", missing, keep=("measure",))
     return sum_by_keys(rows, "value", tuple(SUM_KEYS))
 
 
