@@ -15,10 +15,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -26,7 +28,8 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 PIECES = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: Text between white space; pieces never reach across.
 CHUNKS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 400_000
+ROWS_AT_ONCE = 200
 
 
 def _byte_letters() -> dict[str, int]:
@@ -65,7 +68,7 @@ class BytePairs:
         self.size = {i: len(t) for i, t in self.bytes_of.items()}
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts of a token at its left (0) or right (1) edge, each with the rank of the merge that ends it."""
@@ -111,26 +114,30 @@ class BytePairs:
             end -= self.size[last[end]]
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        seen = self.seen
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of a chunk as 32-bit numbers, kept for its next occurrence."""
+        known = np.array([i for piece in self.pieces(chunk) for i in self._piece(piece)], np.int32).tobytes()
+        if len(chunk) < 100:
+            if len(self.seen) >= MAX_REMEMBERED:
+                self.seen.clear()
+            self.seen[chunk] = known
+        return known
+
+    def encode(self, text: str) -> np.ndarray:
+        ids: list[bytes] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(np.int32(self.special[part]).tobytes())
                 continue
-            for chunk in self.chunks(part):
-                known = seen.get(chunk)
-                if known is None:
-                    known = [i for piece in self.pieces(chunk) for i in self._piece(piece)]
-                    if len(chunk) < 100:
-                        if len(seen) >= MAX_REMEMBERED:
-                            seen.clear()
-                        seen[chunk] = known
-                ids += known
-        return ids
+            chunks = self.chunks(part)
+            known = list(map(self.seen.get, chunks))
+            if None in known:
+                known = [self._chunk(c) if k is None else k for c, k in zip(chunks, known)]
+            ids += known
+        return np.frombuffer(b"".join(ids), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 class Codec:
@@ -147,17 +154,38 @@ class Codec:
         @F.pandas_udf("array<int>")
         def encoded(texts: pd.Series) -> pd.Series:
             pairs = _built(shared.value)
-            return pd.Series([np.array(pairs.encode(t or ""), np.int32) for t in texts], dtype=object)
+            return pd.Series([pairs.encode(t or "") for t in texts], dtype=object)
 
         return encoded.asNondeterministic()(text)
 
+    def round_trip(self, documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+        """The id of each row, its ``ids`` and the text they decode to, ``decoded``.
+
+        A task holds the results of few rows at a time and uses one Python worker.
+        """
+        shared = self.shared
+
+        def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = _built(shared.value)
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    rows = batch.slice(at, ROWS_AT_ONCE)
+                    ids = [pairs.encode(t or "") for t in rows["text"].to_pylist()]
+                    yield pa.RecordBatch.from_pydict(
+                        {"id": rows["id"], "ids": pa.array(ids, pa.list_(pa.int32())), "decoded": pa.array(map(pairs.decode, ids), pa.string())}
+                    )
+
+        kind = documents.schema[id_column].dataType.simpleString()
+        rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+        return rows.mapInArrow(there_and_back, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
+
     def decode(self, ids: Column) -> Column:
         shared = self.shared
 
         @F.pandas_udf("string")
         def decoded(rows: pd.Series) -> pd.Series:
             pairs = _built(shared.value)
-            return pd.Series([None if r is None else pairs.decode(r.tolist()) for r in rows], dtype=object)
+            return pd.Series([None if r is None else pairs.decode(r) for r in rows], dtype=object)
 
         return decoded(ids)
 

@@ -42,13 +42,11 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, documents: DataFrame, *more: str) -> DataFrame:
     """Digests of token ids and decoded texts; ``more`` may name the ids themselves, ``ids``."""
-    codec = bpe.Codec(spark)
-    ids = documents.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select(
+    return bpe.Codec(spark).round_trip(documents).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         *more,
     )
 

@@ -102,6 +102,20 @@ class QualityModel:
 
         return scored.asNondeterministic()(stats)
 
+    def score_texts(self, text: Column) -> Column:
+        """The score of whole texts, measured and judged in one step."""
+        if self.model is None:
+            return F.lit(0.5)
+        trees, start = self.model
+
+        @F.pandas_udf("double")
+        def scored(texts: pd.Series) -> pd.Series:
+            if not len(texts):
+                return pd.Series([], dtype=float)
+            return pd.Series(1 / (1 + np.exp(-start - trees.total(np.array([statistics(t) for t in texts])))))
+
+        return scored.asNondeterministic()(text)
+
 
 def in_training(id_column: str, folds: int = 4, held_out: int = 2) -> Column:
     """Whether a document may be learned from: its id's checksum is not in the held-out fold."""
@@ -123,5 +137,5 @@ def keep_good(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """The documents the classifier accepts, all columns as they are."""
     stats = cut_lineage(documents.select(F.col(id_column), text_statistics(F.col(text)).alias("stats")))
     model = QualityModel.train(stats, labels.where(in_training(id_column)), id_column)
-    scored = documents.withColumn("_score", model.score(text_statistics(F.col(text))))
+    scored = documents.withColumn("_score", model.score_texts(F.col(text)))
     return scored.where(F.col("_score") >= KEEP_SCORE).drop("_score")
