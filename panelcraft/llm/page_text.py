@@ -48,6 +48,8 @@ ASIDE_WORDS = frozenset(
 CONTENT = frozenset(("article", "main"))
 CONTENT_WORDS = frozenset(("article", "main", "articlebody", "content", "post", "entry"))
 MIN_SUPPORT = 0.6
+LARGE_HOST = 100
+SLICES = 64
 
 
 class Element:
@@ -147,9 +149,11 @@ def main_text(page: str | None, template: set[int]) -> str:
     return "\n".join(text for _, element, text in found if _key(element, text) not in template)
 
 
-def deduce_templates(pages: DataFrame, host: str, html_column: str) -> DataFrame:
+def deduce_templates(pages: DataFrame, sizes: DataFrame, host: str, html_column: str) -> DataFrame:
     """Per host, the tokens of its template: columns host, template.
 
+    ``sizes`` has the number of pages of each host (host, all).
+
     A token's occurrence vector (its count on every page) is summed up as one number, so
     tokens meet by an ordinary aggregation, and no host's pages are brought together.
     """
@@ -167,7 +171,6 @@ def deduce_templates(pages: DataFrame, host: str, html_column: str) -> DataFrame
         .where("pages > 1")
     )
     classes = cut_lineage(tokens.groupBy("host", "pages", "vector").agg(F.collect_set("token").alias("tokens")))
-    sizes = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("all"))
     return (
         classes.join(sizes, "host")
         .where(F.col("pages") >= MIN_SUPPORT * F.col("all"))
@@ -177,7 +180,11 @@ def deduce_templates(pages: DataFrame, host: str, html_column: str) -> DataFrame
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html_column: str = "html", result: str = "text") -> DataFrame:
-    """``pages`` with the column ``result``, the main text of each whole page."""
+    """``pages`` with the column ``result``, the main text of each whole page.
+
+    Pages meet their host's template in a join. Those of a host with at least one in
+    ``LARGE_HOST`` of all pages are dealt over ``SLICES`` keys, and its template is repeated for each.
+    """
 
     @F.pandas_udf("string")
     def extracted(html_texts: pd.Series, templates: pd.Series) -> pd.Series:
@@ -192,9 +199,21 @@ def extract_main_text(pages: DataFrame, url: str = "url", html_column: str = "ht
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     hosted = pages.withColumn("_host", host)
-    templates = deduce_templates(hosted, "_host", html_column).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    sizes = cut_lineage(hosted.groupBy(F.col("_host").alias("host")).agg(F.count("*").alias("all")))
+    total = sizes.agg(F.sum("all")).first()[0] or 0
+    # At most LARGE_HOST hosts can be this large.
+    large = [r["host"] for r in sizes.where(F.col("all") * LARGE_HOST >= total).select("host").collect()]
+    is_large = F.col("_host").isin(large)
+    slices = F.when(is_large, F.sequence(F.lit(0), F.lit(SLICES - 1))).otherwise(F.array(F.lit(0)))
+    templates = (
+        deduce_templates(hosted, sizes, "_host", html_column)
+        .select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+        .withColumn("_slice", F.explode(slices))
+    )
+    dealt = F.when(is_large, F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).cast("int")).otherwise(F.lit(0))
     return (
-        hosted.join(templates, "_host", "left")
+        hosted.withColumn("_slice", dealt)
+        .join(templates, ["_host", "_slice"], "left")
         .withColumn(result, extracted.asNondeterministic()(F.col(html_column), F.col("_template")))
-        .drop("_host", "_template")
+        .drop("_host", "_slice", "_template")
     )

@@ -186,6 +186,15 @@ def test_articles_are_taken_out_of_their_template(spark):
     assert (found[20], found[21], found[22]) == ("", "", "just text &am")
 
 
+def test_templates_of_large_and_small_hosts(spark):
+    """Made-up pages: one host with most of them, one with two in a thousand; both have a repeated line."""
+    page = "<body><div><p>Same line</p></div><div><p>Story {i}</p></div></body>"
+    rows = [(i, f"http://{'small' if i < 2 else 'large'}.example/{i}", page.format(i=i)) for i in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = page_text.extract_main_text(pages).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == [(i, f"Story {i}") for i in range(1000)]
+
+
 def test_classifier_on_held_out_labels(spark, small_dir, nothing):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
     scores = quality_model.score_documents(docs, labels)
