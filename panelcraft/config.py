@@ -37,6 +37,9 @@ FEMALE_LABELS = ("female", "f", "perempuan", "p")
 # A label containing one of these words is a total over both sexes.
 TOTAL_MARKERS = ("both", "total")
 
+# Labels of published totals where only whole labels count, so that subtotals stay out.
+EXACT_TOTAL_LABELS = ("both", "both sexes", "total")
+
 # Prefixes removed from lower-cased region names, anywhere in the text, in this order.
 REGION_PREFIXES = ("wilayah ", "wp ", "w.p. ", "w.p ", "pulau ")
 
@@ -97,5 +100,31 @@ class Domain:
 
 DEFAULT_DOMAIN = Domain()
 
+# The whole federation, in alphabetical order.
+FEDERATION_DOMAIN = Domain(
+    states=(
+        "Johor", "Kedah", "Kelantan", "Kuala Lumpur", "Labuan", "Melaka", "Negeri Sembilan", "Pahang",
+        "Penang", "Perak", "Perlis", "Putrajaya", "Sabah", "Sarawak", "Selangor", "Terengganu",
+    ),
+    first_year=1998,
+    last_year=2022,
+)
+
+
+@dataclass(frozen=True)
+class LabelRules:
+    """How raw region and sex labels are read. With ``total_labels`` only these whole labels
+    are totals over both sexes; otherwise every label that contains a ``total_markers`` word is."""
+
+    region_prefixes: tuple[str, ...] = REGION_PREFIXES
+    male: tuple[str, ...] = MALE_LABELS
+    female: tuple[str, ...] = FEMALE_LABELS
+    total_markers: tuple[str, ...] = TOTAL_MARKERS
+    total_labels: tuple[str, ...] | None = None
+
+
+DEFAULT_RULES = LabelRules()
+EXACT_RULES = LabelRules(total_labels=EXACT_TOTAL_LABELS)
+
 # A panel with fewer rows than this is flagged by the coverage check.
 COVERAGE_WARN_BELOW = 300

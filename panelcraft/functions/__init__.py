@@ -2,9 +2,11 @@
 
 from panelcraft.functions.dates import year_lenient, year_of_date, year_strict
 from panelcraft.functions.labels import (
+    category_by,
     clean_label,
     normalize_category,
     normalize_region,
+    region_by,
     stringify,
     strip,
     title_case,
@@ -25,6 +27,7 @@ from panelcraft.functions.numbers import (
 )
 
 __all__ = [
+    "category_by",
     "clean_label",
     "fill_zero_cast",
     "is_decimal_number",
@@ -34,6 +37,7 @@ __all__ = [
     "normalize_region",
     "rate_guarded",
     "rate_unguarded",
+    "region_by",
     "round_half_even",
     "share_with_fallback",
     "stringify",

@@ -67,12 +67,19 @@ def normalize_category(
     male: tuple[str, ...] = config.MALE_LABELS,
     female: tuple[str, ...] = config.FEMALE_LABELS,
     total_markers: tuple[str, ...] = config.TOTAL_MARKERS,
+    total_labels: tuple[str, ...] | None = None,
 ) -> Column:
-    """Map a raw sex label to Male, Female, Both or its title-cased cleaned form."""
+    """Map a raw sex label to Male, Female, Both or its title-cased cleaned form.
+
+    Both is any label that contains a marker or, with ``total_labels``, equals one of these.
+    """
     s = clean_label(c)
     is_total = F.lit(False)
-    for marker in total_markers:
-        is_total = is_total | s.contains(marker)
+    if total_labels is not None:
+        is_total = s.isin(*total_labels)
+    else:
+        for marker in total_markers:
+            is_total = is_total | s.contains(marker)
     return (
         F.when(s.isin(*male), F.lit(config.MALE))
         .when(s.isin(*female), F.lit(config.FEMALE))
@@ -84,3 +91,13 @@ def normalize_category(
 def stringify(c: Column | str, missing: str = config.MISSING_LABEL) -> Column:
     """Turn a missing label into text, so it survives grouping as its own label."""
     return F.coalesce(_col(c).cast("string"), F.lit(missing))
+
+
+def region_by(rules: config.LabelRules, c: Column | str) -> Column:
+    """``normalize_region`` with the prefixes of ``rules``."""
+    return normalize_region(c, rules.region_prefixes)
+
+
+def category_by(rules: config.LabelRules, c: Column | str) -> Column:
+    """``normalize_category`` with the labels of ``rules``."""
+    return normalize_category(c, rules.male, rules.female, rules.total_markers, rules.total_labels)

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft import config
-from panelcraft.config import Domain
+from panelcraft.config import Domain, LabelRules
 from panelcraft.functions import (
+    category_by,
     clean_label,
     nan_to_null,
-    normalize_category,
-    normalize_region,
+    region_by,
     stringify,
     sum_or_zero,
     year_of_date,
@@ -28,16 +28,13 @@ from panelcraft.functions import (
 KEYS = ("state", "year", "sex")
 
 
-def _label_rule(fn, missing: str):
-    return (lambda c: fn(stringify(c))) if missing == "text" else fn
-
-
 def clean_cube(
     df: DataFrame,
     measure: str,
     missing: str = "text",
     year_column: str = "date",
     keep: tuple[str, ...] = (),
+    rules: LabelRules = config.DEFAULT_RULES,
 ) -> DataFrame:
     """Rows of a cube with normalised ``state``/``sex``, ``year`` from the date and ``value``.
 
@@ -46,10 +43,11 @@ def clean_cube(
     measure pass their rows through ``raw_sums`` first, which leaves few rows to clean.
     """
     year = year_of_date("date", month_first=False) if year_column == "date" else F.col(year_column)
+    label = stringify if missing == "text" else F.col
     out = df.select(
-        _label_rule(normalize_region, missing)(F.col("state")).alias("state"),
+        region_by(rules, label("state")).alias("state"),
         year.alias("year"),
-        _label_rule(normalize_category, missing)(F.col("sex")).alias("sex"),
+        category_by(rules, label("sex")).alias("sex"),
         *[F.col(k) for k in keep],
         nan_to_null(F.col(measure)).cast("double").alias("value"),
     )

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.config import DEFAULT_DOMAIN
+from panelcraft.config import DEFAULT_DOMAIN, DEFAULT_RULES, Domain, LabelRules
 from panelcraft.functions import (
     clean_label,
     net_change,
@@ -50,7 +50,7 @@ from panelcraft.operators.schema import (
     year_column_index,
 )
 from panelcraft.plans import landing as landing_plan
-from panelcraft.plans import panels, revisions, vitals
+from panelcraft.plans import federation, panels, revisions, vitals
 from panelcraft.session import output_path
 from panelcraft.sources import csvio
 from panelcraft.sources import landing as landing_src
@@ -310,24 +310,28 @@ def gender_panel_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     return _publish_panel(spark, base_dir, "gender_panel_corrected", panel)
 
 
-def _resilient(spark: SparkSession, base_dir: str, split: bool = True) -> DataFrame:
-    return panels.build_resilient_panel(spark, *_cubes(spark, base_dir), split=split)
+def _resilient(
+    spark: SparkSession, base_dir: str, split: bool = True, domain: Domain = DEFAULT_DOMAIN, rules: LabelRules = DEFAULT_RULES
+) -> DataFrame:
+    return panels.build_resilient_panel(spark, *_cubes(spark, base_dir), domain, split, rules)
 
 
-def _resilient_reports(spark: SparkSession, base_dir: str, name: str, panel: DataFrame) -> None:
-    coverage = _report(spark, base_dir, f"{name}_coverage", quality.coverage_row(panel, name, DEFAULT_DOMAIN.size))
+def _resilient_reports(spark: SparkSession, base_dir: str, name: str, panel: DataFrame, domain: Domain) -> None:
+    coverage = _report(spark, base_dir, f"{name}_coverage", quality.coverage_row(panel, name, domain.size))
     _warn_coverage(coverage)
     measures = ("population", "live_births", "deaths")
     _report(spark, base_dir, f"{name}_zero_missing", quality.zero_missing_counts(panel, measures))
-    _report(spark, base_dir, f"{name}_missing_combos", _missing_combos(spark, panel))
+    _report(spark, base_dir, f"{name}_missing_combos", _missing_combos(spark, panel, domain=domain))
 
 
-def resilient_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-pass default-domain panel with resilient allocation, its diagnostics file and
+def resilient_panel(
+    spark: SparkSession, base_dir: str, domain: Domain = DEFAULT_DOMAIN, split: bool = True, rules: LabelRules = DEFAULT_RULES
+) -> DataFrame:
+    """One-pass panel of ``domain`` with resilient allocation, its diagnostics file and
     quality reports (coverage, zero and missing counts, missing combinations)."""
-    panel = _publish_panel(spark, base_dir, "resilient_panel", _resilient(spark, base_dir))
+    panel = _publish_panel(spark, base_dir, "resilient_panel", _resilient(spark, base_dir, split, domain, rules))
     csvio.write_csv(quality.merge_diagnostics(panel), _out(spark, base_dir, "merge_diagnostics"), single_file=True)
-    _resilient_reports(spark, base_dir, "resilient_panel", panel)
+    _resilient_reports(spark, base_dir, "resilient_panel", panel, domain)
     return panel
 
 
@@ -358,6 +362,28 @@ def rate_panel_per_person(spark: SparkSession, base_dir: str) -> DataFrame:
     return _publish_panel(spark, base_dir, "rate_panel_per_person", panel)
 
 
+def federation_panel(
+    spark: SparkSession, base_dir: str, settings: federation.PanelSettings = federation.PanelSettings()
+) -> DataFrame:
+    """The panel to publish for all states, years and sexes of ``settings``, each cell counted
+    once in its latest release; reports its coverage."""
+    src = Sources(spark, base_dir)
+    pop = src.population("state", "district", "date", "sex", "age", "ethnicity", "released_at", "population")
+    counts = ("state", "district", "date", "sex", "ethnicity", "released_at", "abs")
+    panel = federation.federation_panel(spark, pop, src.births(*counts), src.deaths(*counts), src.aliases(), settings)
+    out = _publish_panel(spark, base_dir, "federation_panel", panel)
+    size = settings.domain.size
+    _warn_coverage(_report(spark, base_dir, "federation_panel_coverage", quality.coverage_row(out, "federation_panel", size, size)))
+    return out
+
+
+def enrolment_parity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary enrolment of boys and girls against the children of each district and year."""
+    src = Sources(spark, base_dir)
+    pop = src.population("state", "district", "date", "sex", "age", "ethnicity", "released_at", "population")
+    return federation.enrolment_parity(src.enrolment("year", "sex", "state", "district", "students"), pop, src.aliases())
+
+
 def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every release of each published population cell, with its change against the one before."""
     return revisions.revision_history(Sources(spark, base_dir).population(*revisions.CELL, "released_at", "population"))
@@ -423,9 +449,9 @@ def filter_zero_or_null(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.zero_or_missing(_resilient(spark, base_dir).drop("position"))
 
 
-def _missing_combos(spark: SparkSession, panel: DataFrame, n: int = 20) -> DataFrame:
+def _missing_combos(spark: SparkSession, panel: DataFrame, n: int = 20, domain: Domain = DEFAULT_DOMAIN) -> DataFrame:
     keys = quality.zero_or_missing(panel).select(*KEYS).distinct()
-    ranked = attach_position(keys, key_grid(spark, DEFAULT_DOMAIN))
+    ranked = attach_position(keys, key_grid(spark, domain))
     return quality.first_rows(ranked, ["position"], n).select(*KEYS)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft import config
-from panelcraft.config import Domain
+from panelcraft.config import Domain, LabelRules
 from panelcraft.functions import fill_zero_cast, rate_guarded
 from panelcraft.operators import allocate as alloc
 from panelcraft.operators.clean import KEYS, clean_cube, in_domain, raw_sums, sum_by_keys, with_cleaned
@@ -85,6 +85,7 @@ def measure_sums(
     domain: Domain,
     missing: str = "text",
     sexes: bool = False,
+    rules: LabelRules = config.DEFAULT_RULES,
 ) -> DataFrame:
     """Sums per (measure, state, year, sex) of several cubes, cut to the domain's states
     and years (and sexes, if asked), computed in one pass and checkpointed.
@@ -92,7 +93,7 @@ def measure_sums(
     Every raw table is scanned once; all later panel steps read the small
     checkpointed result.
     """
-    rows = clean_cube(raw_sums(stacked_rows(inputs), "raw_value", "measure"), "raw_value", missing, keep=("measure",))
+    rows = clean_cube(raw_sums(stacked_rows(inputs), "raw_value", "measure"), "raw_value", missing, keep=("measure",), rules=rules)
     rows = rows.filter(in_domain(domain, sexes=sexes))
     return cut_lineage(sum_by_keys(rows, "value", ("measure", *KEYS)))
 
@@ -148,14 +149,20 @@ def gender_from_sums(
     domain: Domain = config.DEFAULT_DOMAIN,
     fill_gaps: bool = False,
     denominator_unit: float = 1.0,
+    split_totals: bool = True,
 ) -> DataFrame:
     """The gender panel from a sums table with population, births and deaths: the
-    complete population panel is the weight table of the standard split."""
+    complete population panel is the weight table of the standard split. Without
+    ``split_totals`` only reported Male and Female counts reach the panel."""
     base = population_panel_from_sums(spark, measure(sums, "population", "population"), domain)
     weights = member_weights(base)
     split = alloc.fill_gaps_only if fill_gaps else alloc.allocate_totals
-    b = split(measure(sums, "births"), weights, alloc.STANDARD, broadcast_weights=True)
-    d = split(measure(sums, "deaths"), weights, alloc.STANDARD, broadcast_weights=True)
+    births, deaths = measure(sums, "births"), measure(sums, "deaths")
+    if split_totals:
+        b = split(births, weights, alloc.STANDARD, broadcast_weights=True)
+        d = split(deaths, weights, alloc.STANDARD, broadcast_weights=True)
+    else:
+        b, d = alloc.members(births), alloc.members(deaths)
     panel = base.join(_cells(b, "live_births", domain), list(KEYS), "left").join(
         _cells(d, "deaths", domain), list(KEYS), "left"
     )
@@ -215,11 +222,12 @@ def build_resilient_panel(
     deaths: DataFrame,
     domain: Domain = config.DEFAULT_DOMAIN,
     split: bool = True,
+    rules: LabelRules = config.DEFAULT_RULES,
 ) -> DataFrame:
     """One-pass panel from the raw cubes: weights are the population sums themselves
     (not zero-filled), totals are split with the resilient policy, or not at all with
     ``split=False`` (then a ``Both`` sum matches no cell and is lost)."""
-    sums = measure_sums(_vital_inputs(pop, births, deaths), domain)
+    sums = measure_sums(_vital_inputs(pop, births, deaths), domain, rules=rules)
     return resilient_from_sums(
         spark,
         measure(sums, "population", "population"),

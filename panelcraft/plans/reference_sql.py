@@ -529,6 +529,76 @@ GENDER_PANEL_CORRECTED_SQL = f"SELECT {_PANEL_COLUMNS} FROM (" + _finish(
 ) + ")"
 
 # Queries whose result is stated here, by job name.
+_EXACT_CATEGORY = (
+    f"CASE WHEN {_clean('sex')} IN ({_sql_list(config.MALE_LABELS)}) THEN 'Male' "
+    f"WHEN {_clean('sex')} IN ({_sql_list(config.FEMALE_LABELS)}) THEN 'Female' "
+    f"WHEN {_clean('sex')} IN ('both', 'both sexes', 'total') THEN 'Both' END"
+)
+
+
+def _latest(table: str, measure: str, where: str) -> str:
+    """Value of each (state, district, date, sex) in its latest release, the greatest of several."""
+    return (
+        "SELECT state, district, date, sex, value FROM (SELECT *, row_number() OVER (PARTITION BY state, district, date, sex "
+        "ORDER BY released_at DESC, value DESC NULLS LAST) AS n FROM (SELECT coalesce(a.state, t.region) AS state, district, date, "
+        f"t.category AS sex, released_at, value FROM (SELECT {_region('state')} AS region, {_EXACT_CATEGORY} AS category, district, "
+        f"date, released_at, {_nan_null(measure)} AS value FROM {table} WHERE {where}) t LEFT JOIN region_aliases a "
+        "ON a.alias = t.region)) WHERE n = 1"
+    )
+
+
+def _latest_sums(table: str, measure: str, where: str) -> str:
+    return (
+        f"SELECT state, {_year('date')} AS year, sex, coalesce(sum(value), 0)::DOUBLE AS value "
+        f"FROM ({_latest(table, measure, where)}) WHERE sex IS NOT NULL GROUP BY ALL"
+    )
+
+
+def _filled(counts: str) -> str:
+    """Counts by sex; a Both sum is split only where neither sex is reported."""
+    return (
+        "SELECT state, year, CASE WHEN m IS NULL AND f IS NULL THEN male ELSE m END AS male, "
+        "CASE WHEN m IS NULL AND f IS NULL THEN both_ - male ELSE f END AS female FROM (SELECT c.*, round_even(both_ * "
+        f"CASE WHEN w.m + w.f > 0 THEN w.m / (w.m + w.f) ELSE {_FALLBACK} END, 0) AS male FROM (SELECT state, year, "
+        "max(value) FILTER (sex = 'Male') AS m, max(value) FILTER (sex = 'Female') AS f, max(value) FILTER (sex = 'Both') AS both_ "
+        f"FROM {counts} GROUP BY ALL) c LEFT JOIN (SELECT state, year, coalesce(max(value) FILTER (sex = 'Male'), 0) AS m, "
+        "coalesce(max(value) FILTER (sex = 'Female'), 0) AS f FROM pop GROUP BY ALL) w USING (state, year))"
+    )
+
+
+_OVERALL_ROWS = f"{_clean('ethnicity')} = 'overall'"
+FEDERATION_PANEL_SQL = f"""
+WITH pop AS ({_latest_sums('population_estimates', 'population', f"{_OVERALL_ROWS} AND {_clean('age')} = 'overall'")}),
+b AS ({_latest_sums('birth_counts', 'abs', _OVERALL_ROWS)}),
+d AS ({_latest_sums('death_counts', 'abs', _OVERALL_ROWS)}),
+bs AS ({_filled('b')}),
+ds AS ({_filled('d')}),
+grid AS (SELECT s.state, y.year::INTEGER AS year, x.sex FROM unnest([{_sql_list(config.FEDERATION_DOMAIN.states)}]) s(state),
+  range(1998, 2023) y(year), (VALUES ('Male'), ('Female')) x(sex)),
+panel AS (SELECT g.state, g.year, g.sex, coalesce(pop.value, 0) AS population,
+  trunc(coalesce(CASE g.sex WHEN 'Male' THEN bs.male ELSE bs.female END, 0))::BIGINT AS live_births,
+  trunc(coalesce(CASE g.sex WHEN 'Male' THEN ds.male ELSE ds.female END, 0))::BIGINT AS deaths
+  FROM grid g LEFT JOIN pop USING (state, year, sex) LEFT JOIN bs USING (state, year) LEFT JOIN ds USING (state, year))
+SELECT *, CASE WHEN population > 0 THEN live_births / (population * 1000) * 1000 END AS births_per_1000,
+  CASE WHEN population > 0 THEN deaths / (population * 1000) * 1000 END AS deaths_per_1000,
+  live_births - deaths AS natural_increase FROM panel
+"""
+
+ENROLMENT_PARITY_SQL = f"""
+WITH pupils AS (SELECT coalesce(a.state, t.region) AS state, district, year,
+    sum(students) FILTER (category = 'Male')::BIGINT AS boys, sum(students) FILTER (category = 'Female')::BIGINT AS girls
+  FROM (SELECT DISTINCT *, {_region('state')} AS region, {_EXACT_CATEGORY} AS category FROM primary_enrolment) t
+  LEFT JOIN region_aliases a ON a.alias = t.region
+  WHERE t.region IS NOT NULL AND district IS NOT NULL AND category IN ('Male', 'Female') GROUP BY ALL),
+children AS (SELECT state, district, {_year('date')} AS year, sum(value) FILTER (sex = 'Male') * 1000 AS m,
+    sum(value) FILTER (sex = 'Female') * 1000 AS f
+  FROM ({_latest('population_estimates', 'population', f"{_OVERALL_ROWS} AND {_clean('age')} = '5-14'")}) GROUP BY ALL),
+rates AS (SELECT p.*, boys / nullif(m, 0) * 100 AS boys_rate, girls / nullif(f, 0) * 100 AS girls_rate
+  FROM pupils p LEFT JOIN children USING (state, district, year))
+SELECT state, district, year, boys, girls, boys_rate, girls_rate, girls_rate / nullif(boys_rate, 0) AS parity FROM rates
+"""
+
+
 SQL = {
     "population_totals": POPULATION_TOTALS_SQL,
     "vital_rates": VITAL_RATES_SQL,
@@ -584,4 +654,6 @@ SQL = {
     "latest_revision_upsert": LATEST_REVISION_UPSERT_SQL,
     "state_year_coverage": STATE_YEAR_COVERAGE_SQL,
     "gender_panel_corrected": GENDER_PANEL_CORRECTED_SQL,
+    "federation_panel": FEDERATION_PANEL_SQL,
+    "enrolment_parity": ENROLMENT_PARITY_SQL,
 }
