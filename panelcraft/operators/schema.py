@@ -5,6 +5,9 @@ as expressions over each file's own header and lines.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +17,26 @@ from panelcraft.functions.numbers import FOUR_DIGITS
 from panelcraft.sources.landing import field, first_column, header_index
 
 COUNT_DATASETS = ("births", "deaths")
+#: What reading a file's lines needs to know of the file.
+PER_FILE = ("file_id", "dataset", "measure_at", "year_mode", "year_at", "state_at", "sex_at", "age_at", "ethnicity_at")
 MEASURED_DATASETS = ("population", "births", "deaths")
 STUDENTS = "students"
 
 
+@dataclass(frozen=True)
+class NamedColumns:
+    """Columns that a run names itself: files of ``dataset`` with both headers take their
+    value from ``measure`` and their year, a whole number, from ``year``."""
+
+    dataset: str
+    measure: str
+    year: str
+
+    def applies(self) -> Column:
+        headers = F.array_contains("header", self.measure) & F.array_contains("header", self.year)
+        return (F.col("dataset") == self.dataset) & headers
+
+
 def _numeric_column(i: Column) -> Column:
     """Every non-null field of column ``i`` is a decimal number (an all-null column counts)."""
     return F.forall(F.col("rows"), lambda r: F.get(r, i).isNull() | is_decimal_number(F.get(r, i)))
@@ -51,10 +70,10 @@ def candidate_measure(candidates: dict[str, tuple[str, ...]] = config.MEASURE_CA
     return by_dataset
 
 
-def measure_name() -> Column:
+def measure_name(numeric_at: Column) -> Column:
     """Measure column of a population, births or deaths file: a candidate name, else the
-    first numeric column whose name does not contain 'year', else null."""
-    fallback = F.get(F.col("header"), first_numeric_index(exclude_year=True))
+    column at ``numeric_at``, else null."""
+    fallback = F.get(F.col("header"), numeric_at)
     return F.when(F.col("dataset").isin(*MEASURED_DATASETS), F.coalesce(candidate_measure(), fallback))
 
 
@@ -72,26 +91,34 @@ def _standard_name(h: Column) -> Column:
     return out.otherwise(h)
 
 
-def standard_headers() -> Column:
+def standard_headers(year_at: Column) -> Column:
     """Students-file headers mapped by the ordered rules; without any year column, the
-    column found by the four-digit rule becomes year."""
+    column at ``year_at`` becomes year."""
     ruled = F.transform("header", _standard_name)
-    year_at = year_column_index()
     fallback = F.transform(ruled, lambda s, i: F.when(year_at.isNotNull() & (i == year_at), F.lit("year")).otherwise(s))
     return F.when(F.array_contains(ruled, "year"), ruled).otherwise(fallback)
 
 
 def describe_files(parsed: DataFrame) -> DataFrame:
+    """``choose_columns`` for files that carry their own parsed lines."""
+    return choose_columns(parsed, year_column_index(), first_numeric_index(exclude_year=True))
+
+
+def choose_columns(files: DataFrame, digits_at: Column, numeric_at: Column, named: tuple[NamedColumns, ...] = ()) -> DataFrame:
     """Per file: the chosen measure, year, state, sex, age and ethnicity columns (0-based
-    indexes), how its year is read, and the standard headers of students files."""
+    indexes), how its year is read, and the standard headers of students files.
+
+    ``digits_at`` is the first column with a four-digit field, ``numeric_at`` the first numeric
+    one not named a year. ``named`` columns go before any that are found.
+    """
     header = F.col("header")
     is_students = F.col("dataset") == STUDENTS
-    standard = F.when(is_students, standard_headers())
-    described = parsed.withColumns(
+    prefer = lambda value, found: reduce(lambda rest, n: F.when(n.applies(), value(n)).otherwise(rest), reversed(named), found)
+    described = files.withColumns(
         {
-            "standard": standard,
-            "year_column_at": year_column_index(),
-            "measure": measure_name(),
+            "standard": F.when(is_students, standard_headers(digits_at)),
+            "year_column_at": digits_at,
+            "measure": prefer(lambda n: F.lit(n.measure), measure_name(numeric_at)),
         }
     )
     date_at = header_index(header, "date")
@@ -115,8 +142,8 @@ def describe_files(parsed: DataFrame) -> DataFrame:
     return described.withColumns(
         {
             "measure_at": measure_at,
-            "year_mode": year_mode,
-            "year_at": year_source,
+            "year_mode": prefer(lambda n: F.lit("number"), year_mode),
+            "year_at": prefer(lambda n: header_index(header, n.year), year_source),
             "state_at": F.when(is_students, header_index(std, "state")).otherwise(header_index(header, "state")),
             "sex_at": F.when(is_students, header_index(std, "sex")).otherwise(header_index(header, "sex")),
             "age_at": F.when(~is_students, header_index(header, "age")),
@@ -143,8 +170,11 @@ def rejection_reason() -> Column:
 def canonical_rows(described: DataFrame) -> DataFrame:
     """One row per data line of every accepted file, in the canonical long layout:
     file_id, line, dataset, state, year, sex, age, ethnicity, value."""
-    per_file = ("file_id", "dataset", "measure_at", "year_mode", "year_at", "state_at", "sex_at", "age_at", "ethnicity_at")
-    lines = explode_lines(described, rejection_reason().isNull(), per_file)
+    return canonical_lines(explode_lines(described, rejection_reason().isNull(), PER_FILE))
+
+
+def canonical_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (``pos`` from 0, ``fields``) with their file's chosen columns, in the canonical layout."""
     row = F.col("fields")
     return lines.select(
         "file_id",

@@ -43,6 +43,7 @@ from panelcraft.operators.schema import (
     MEASURED_DATASETS,
     COUNT_DATASETS,
     STUDENTS,
+    NamedColumns,
     describe_files,
     explode_lines,
     first_numeric_index,
@@ -50,7 +51,7 @@ from panelcraft.operators.schema import (
     year_column_index,
 )
 from panelcraft.plans import landing as landing_plan
-from panelcraft.plans import federation, panels, revisions, vitals
+from panelcraft.plans import csv_folder, federation, panels, revisions, vitals
 from panelcraft.session import output_path
 from panelcraft.sources import csvio
 from panelcraft.sources import landing as landing_src
@@ -687,6 +688,16 @@ def landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*landing_plan.CANONICAL_COLUMNS)
 
 
+def csv_folder_ingest(spark: SparkSession, folder: str, named: tuple[NamedColumns, ...] = ()) -> DataFrame:
+    """All CSV files under ``folder``, of any size, as canonical long rows, written partitioned
+    by dataset; files without a measure or year column are listed as rejected."""
+    rows, rejected = csv_folder.ingest(spark, folder, named)
+    path = _out(spark, folder, "folder_canonical")
+    rows.write.mode("overwrite").partitionBy("dataset").parquet(path)
+    rejected.write.mode("overwrite").parquet(_out(spark, folder, "folder_rejected"))
+    return spark.read.schema(rows.schema).parquet(path).select(*landing_plan.CANONICAL_COLUMNS)
+
+
 def _landing_sums(canonical: DataFrame, dataset: str, name: str) -> DataFrame:
     rows = landing_plan.as_cube(canonical, dataset, "value").filter(in_domain(DEFAULT_DOMAIN, sexes=False))
     return sum_by_keys(rows, name)
