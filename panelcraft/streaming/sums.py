@@ -1,12 +1,9 @@
 """Running sums per (measure, state, year, sex) and the panel kept current from them.
 
-Each micro-batch is cleaned and aggregated on its own (labels once per distinct
-value) into *delta* sums, written to the batch's own folder; the current sum of a
-key is the sum of its deltas. Sums are associative, so any batching gives the
-same totals; a replayed batch overwrites its own deltas, so nothing counts twice;
-and there is no watermark, so a release arriving years after its reference date
-still updates its sum. The panel refresh recomputes only the panel cells of the
-state-years a batch touched.
+Each micro-batch is summed on its own and merged into the table of sums. Sums are
+associative, so any batching gives the same totals, and there is no watermark, so a release
+arriving years after its reference date still updates its sum. The panel refresh recomputes
+only the panel cells of the state-years a batch touched.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from panelcraft.operators.clean import KEYS, clean_cube, in_domain, raw_sums, su
 from panelcraft.operators.panel import key_grid, order_by_position
 from panelcraft.plans import panels
 from panelcraft.plans.panels import stacked_rows
+from panelcraft.session import cut_lineage
 from panelcraft.streaming import batches
 
 SUM_KEYS = ["measure", *KEYS]
@@ -36,29 +34,32 @@ SUMS_SCHEMA = StructType(
 )
 
 
+def sums_table(path: str) -> batches.MergedTable:
+    """The table of current sums."""
+    return batches.MergedTable(path, SUMS_SCHEMA, SUM_KEYS)
+
+
+def _added(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("value").alias("value"))
+
+
 def delta_sums(batch: DataFrame, missing: str) -> DataFrame:
     """Sums of one micro-batch of stacked cube rows per measure and key."""
     rows = clean_cube(raw_sums(batch, "raw_value", "measure"), "raw_value", missing, keep=("measure",))
     return sum_by_keys(rows, "value", tuple(SUM_KEYS))
 
 
-def vital_sums(births: DataFrame, deaths: DataFrame, sums_table: str, checkpoint: str) -> None:
-    """Keep the births and deaths sums table current as count rows arrive (null keys
-    dropped, nulls ignored); ``read_sums`` gives the current totals."""
+def vital_sums(births: DataFrame, deaths: DataFrame, sums: batches.MergedTable, checkpoint: str) -> None:
+    """Keep the births and deaths sums current as count rows arrive (null keys dropped,
+    nulls ignored)."""
     rows = stacked_rows({"births": (births, "abs"), "deaths": (deaths, "abs")})
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batches.write_batch(delta_sums(batch, "drop"), sums_table, batch_id)
+        sums.merge(delta_sums(batch, "drop"), batch_id, _added)
 
     batches.run_until_caught_up(rows.writeStream.foreachBatch(per_batch), checkpoint)
 
 
-def read_sums(spark: SparkSession, sums_table: str) -> DataFrame:
-    """Current value of every sum: the total of its deltas."""
-    deltas = batches.read_batches(spark, sums_table, SUMS_SCHEMA)
-    return deltas.groupBy(*SUM_KEYS).agg(F.sum("value").alias("value"))
-
-
 def _measure(sums: DataFrame, measure: str, name: str) -> DataFrame:
     return sums.filter(F.col("measure") == measure).select(*KEYS, F.col("value").alias(name))
 
@@ -82,73 +83,6 @@ def refresh_cells(
     return panel.join(F.broadcast(state_years), ["state", "year"], "left_semi")
 
 
-def panel_refresh(
-    population: DataFrame,
-    births: DataFrame,
-    deaths: DataFrame,
-    tables: dict[str, str],
-    checkpoint: str,
-    domain: Domain = config.DEFAULT_DOMAIN,
-) -> None:
-    """Keep the resilient panel and its diagnostics current as releases arrive.
-
-    ``tables`` names the folders of the ``sums``, ``panel`` and ``diagnostics`` tables.
-    Per micro-batch: write the batch's delta sums for the domain's state-years, take
-    the state-years they touch (at most the domain's size, so broadcast), recompute
-    those cells from the current sums and write them, and rewrite the diagnostics rows
-    of those state-years.
-    """
-    rows = stacked_rows({"population": (population, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")})
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = delta_sums(batch, "text").filter(in_domain(domain, sexes=False))
-        batches.write_batch(delta, tables["sums"], batch_id)
-        written = batches.read_batch(spark, tables["sums"], batch_id)
-        state_years = written.select("state", "year").distinct()
-        cells = refresh_cells(spark, read_sums(spark, tables["sums"]), state_years, domain)
-        batches.write_batch(cells, tables["panel"], batch_id)
-        panel_rows = batches.read_batch(spark, tables["panel"], batch_id).drop("position")
-        batches.write_batch(quality.merge_diagnostics(panel_rows), tables["diagnostics"], batch_id)
-
-    batches.run_until_caught_up(rows.writeStream.foreachBatch(per_batch), checkpoint)
-
-
-def read_panel(spark: SparkSession, panel_table: str, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
-    """The current panel: the latest refresh of every cell; a cell no release has
-    touched yet is the empty panel's row (zeros, null rates)."""
-    schema = StructType(
-        [
-            StructField("position", IntegerType()),
-            *[StructField(c, t) for c, t in PANEL_TYPES],
-        ]
-    )
-    latest = batches.latest_per_key(batches.read_batches(spark, panel_table, schema), list(KEYS))
-    grid = key_grid(spark, domain)
-    out = grid.join(F.broadcast(latest.drop("position")), list(KEYS), "left")
-    filled = out.fillna({"population": 0.0, "live_births": 0, "deaths": 0, "natural_increase": 0})
-    return order_by_position(filled).select(*panels.PANEL_COLUMNS)
-
-
-def read_diagnostics(spark: SparkSession, diagnostics_table: str, domain: Domain = config.DEFAULT_DOMAIN) -> DataFrame:
-    """Current diagnostics rows per state and year of the domain."""
-    schema = StructType(
-        [
-            StructField("state", StringType()),
-            StructField("year", IntegerType()),
-            StructField("pop_total", DoubleType()),
-            StructField("births_total", LongType()),
-            StructField("deaths_total", LongType()),
-            StructField("rows", LongType()),
-        ]
-    )
-    latest = batches.latest_per_key(batches.read_batches(spark, diagnostics_table, schema), ["state", "year"])
-    state_years = key_grid(spark, domain).select("state", "year").distinct()
-    out = state_years.join(F.broadcast(latest), ["state", "year"], "left")
-    empty = {"pop_total": 0.0, "births_total": 0, "deaths_total": 0, "rows": len(domain.sexes)}
-    return out.fillna(empty).select("state", "year", "pop_total", "births_total", "deaths_total", "rows")
-
-
 PANEL_TYPES = (
     ("state", StringType()),
     ("year", IntegerType()),
@@ -160,3 +94,54 @@ PANEL_TYPES = (
     ("deaths_per_1000", DoubleType()),
     ("natural_increase", LongType()),
 )
+DIAGNOSTICS_TYPES = (
+    ("state", StringType()),
+    ("year", IntegerType()),
+    ("pop_total", DoubleType()),
+    ("births_total", LongType()),
+    ("deaths_total", LongType()),
+    ("rows", LongType()),
+)
+
+
+class RefreshedPanel:
+    """The resilient panel of ``domain`` with its sums and diagnostics, as merged tables under ``root``."""
+
+    def __init__(self, root: str, domain: Domain = config.DEFAULT_DOMAIN):
+        fields = lambda types: StructType([StructField(*t) for t in types])
+        self.domain = domain
+        self.sums = sums_table(f"{root}/sums")
+        self.cells = batches.MergedTable(f"{root}/panel", fields(PANEL_TYPES), list(KEYS))
+        self.totals = batches.MergedTable(f"{root}/diagnostics", fields(DIAGNOSTICS_TYPES), ["state", "year"])
+
+    def refresh(self, population: DataFrame, births: DataFrame, deaths: DataFrame, checkpoint: str) -> None:
+        """Keep the tables current as releases arrive.
+
+        Each micro-batch is summed for the domain's state-years. Those it touches (at most the
+        domain's size, so broadcast) get their cells and diagnostics computed anew.
+        """
+        rows = stacked_rows({"population": (population, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")})
+
+        def per_batch(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            delta = cut_lineage(delta_sums(batch, "text").filter(in_domain(self.domain, sexes=False)))
+            self.sums.merge(delta, batch_id, _added)
+            state_years = delta.select("state", "year").distinct()
+            cells = cut_lineage(refresh_cells(spark, self.sums.current(spark), state_years, self.domain))
+            self.cells.merge(cells, batch_id, batches.latest_per_key)
+            self.totals.merge(quality.merge_diagnostics(cells), batch_id, batches.latest_per_key)
+
+        batches.run_until_caught_up(rows.writeStream.foreachBatch(per_batch), checkpoint)
+
+    def panel(self, spark: SparkSession) -> DataFrame:
+        """The current panel; a cell no release has touched yet is empty (zeros, null rates)."""
+        out = key_grid(spark, self.domain).join(F.broadcast(self.cells.current(spark)), list(KEYS), "left")
+        filled = out.fillna({"population": 0.0, "live_births": 0, "deaths": 0, "natural_increase": 0})
+        return order_by_position(filled).select(*panels.PANEL_COLUMNS)
+
+    def diagnostics(self, spark: SparkSession) -> DataFrame:
+        """Current diagnostics per state and year of the domain."""
+        state_years = key_grid(spark, self.domain).select("state", "year").distinct()
+        out = state_years.join(F.broadcast(self.totals.current(spark)), ["state", "year"], "left")
+        empty = {"pop_total": 0.0, "births_total": 0, "deaths_total": 0, "rows": len(self.domain.sexes)}
+        return out.fillna(empty).select(*self.totals.columns)
