@@ -168,6 +168,22 @@ def test_word_scores_equal_counting_and_the_model_prefers_known_texts(documents,
     assert mixing.score_texts(nothing, learned).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_words_tasks_hold(documents, monkeypatch):
+    learned = F.col("doc_id") % 5 != 2
+    scores = lambda: [r["score"] for r in mixing.score_texts(documents, learned).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(mixing, "MAX_SHARED_WORDS", 3)
+    assert np.allclose(scores(), whole, rtol=1e-6)
+
+
+def test_contexts_stay_apart_however_many_there_are():
+    words = [f"{a:x}{b:x}{'zq'[(a + b) % 2]}".encode() for a in range(256) for b in range(256)]
+    codes, n = np.unique(mixing._codes(words, 6), return_counts=True)
+    table = mixing._opinions(codes, n)
+    last = lambda end: mixing._said(table, mixing._codes([b"a1b2" + end], 6))[4]
+    assert (last(b"z") > 0).all() != (last(b"q") > 0).all()
+
+
 PAGE = """<html><head><title>t</title></head><body><div id="cookie-notice">We use cookies</div><header>Site {i}</header>
 <ul class="menu"><li>Home</ul><{tag} class="{name}"><h1>Title {i} &amp; more</h1><p>One <b>t</b>wo<br>three {i}<form>send</form>
 <div class="ad-slot">buy</div><ul><li>a<li>b</ul><p>1 < 2</p><div class="comments"><p>nice!</p></div></{tag}><aside>side</aside>
