@@ -184,6 +184,13 @@ def test_contexts_stay_apart_however_many_there_are():
     assert (last(b"z") > 0).all() != (last(b"q") > 0).all()
 
 
+def test_spelling_learns_from_word_to_word():
+    words = [b"abcab", b"bcabc", b"cabca"]
+    tables = [mixing._opinions(*np.unique(mixing._codes(words * 9, k), return_counts=True)) for k in mixing.ORDERS]
+    first, after = mixing.spell(tables, words, [np.array([0]), np.array([1, 2, 0])])[[0, 3]]
+    assert after > first
+
+
 PAGE = """<html><head><title>t</title></head><body><div id="cookie-notice">We use cookies</div><header>Site {i}</header>
 <ul class="menu"><li>Home</ul><{tag} class="{name}"><h1>Title {i} &amp; more</h1><p>One <b>t</b>wo<br>three {i}<form>send</form>
 <div class="ad-slot">buy</div><ul><li>a<li>b</ul><p>1 < 2</p><div class="comments"><p>nice!</p></div></{tag}><aside>side</aside>
