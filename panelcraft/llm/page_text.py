@@ -39,11 +39,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SCOPES = frozenset("article aside body div footer header main nav ol section table td th ul blockquote".split())
-#: Elements, and words in their class, id or role, that are not part of the article.
+#: Elements, and words in their class, id or role, that are not part of the article. A name
+#: counts if it has no words besides these and ``PART_WORDS``: "ad-slot", not "has-sidebar".
 ASIDE = frozenset("nav header footer aside form button select dialog menu head".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer menu modal nav navbar navigation"
-    " newsletter notice popup promo promoted recommended related respond share sharing sidebar social sponsor sponsored subscribe widget".split()
+    " newsletter notice popup promo promoted recommended related respond share sharing sidebar social sponsor sponsored subscribe widget widgets".split()
+)
+PART_WORDS = frozenset(
+    "area bar block bottom box button buttons container form global inner item items left link links list main outer panel posts primary right secondary section signup site slot"
+    " top unit wrap wrapper".split()
 )
 CONTENT = frozenset(("article", "main"))
 CONTENT_WORDS = frozenset(("article", "main", "articlebody", "content", "post", "entry"))
@@ -53,16 +58,16 @@ SLICES = 64
 
 
 class Element:
-    __slots__ = ("name", "path", "words", "parent")
+    __slots__ = ("name", "path", "words", "parent", "named_aside")
 
-    def __init__(self, name: str, words: frozenset[str], parent: Element | None):
-        self.name, self.words, self.parent = name, words, parent
+    def __init__(self, name: str, words: frozenset[str], parent: Element | None, named_aside: bool = False):
+        self.name, self.words, self.parent, self.named_aside = name, words, parent, named_aside
         self.path = (parent.path if parent else "") + "/" + ".".join((name, *sorted(words)))
 
     def is_aside(self) -> bool:
         # An article's own header holds its title.
         inside = self.name == "header" and any(e.name in CONTENT for e in self.around())
-        return self.name in ASIDE and not inside or bool(self.words & ASIDE_WORDS) and self.name not in ("body", "html")
+        return self.name in ASIDE and not inside or self.named_aside and self.name not in ("body", "html")
 
     def is_content(self) -> bool:
         return self.name in CONTENT or bool(self.words & CONTENT_WORDS) and self.name in ("div", "section", "td")
@@ -73,6 +78,12 @@ class Element:
             yield element
 
 
+def _names_aside(names: str) -> bool:
+    """Whether one of an element's whole names says that it is not part of the article."""
+    parts = [{w.lower() for w in WORD.findall(name)} for name in names.split()]
+    return any(words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS for words in parts)
+
+
 def blocks(page: str) -> Iterator[tuple[Element, str | None]]:
     """Every element as it opens, with None, and every block of text with the element around it."""
     at, text = Element("", frozenset(), None), []
@@ -110,10 +121,12 @@ def blocks(page: str) -> Iterator[tuple[Element, str | None]]:
             element = element.parent
         if name in VOID:
             continue
-        words = frozenset(w.lower() for found in NAMES.findall(attributes) for w in WORD.findall("".join(found))) if attributes.strip() else frozenset()
-        if name in INLINE and not words & ASIDE_WORDS:
+        names = " ".join(map("".join, NAMES.findall(attributes))) if attributes.strip() else ""
+        words = frozenset(w.lower() for w in WORD.findall(names))
+        named_aside = bool(words & ASIDE_WORDS) and _names_aside(names)
+        if name in INLINE and not named_aside:
             words = frozenset()
-        at = Element(name, words, at)
+        at = Element(name, words, at, named_aside)
         if name not in INLINE:
             yield at, None
     yield from ended()
@@ -131,11 +144,27 @@ def page_tokens(page: str | None) -> Counter[int]:
 
 
 def main_text(page: str | None, template: set[int]) -> str:
-    """The article of a page, one line per block."""
+    """The article of a page, one line per block.
+
+    What holds the main element is no aside, whatever its name. The same goes for what holds
+    an article element, if the page has no other article and less text besides.
+    """
+    parts = list(blocks(page or ""))
+    holders = {e for element, text in parts if text is None and element.name == "main" for e in element.around()}
+    text, is_named = _open_text(parts, template, holders)
+    if not is_named:
+        around = {e for element, said in parts if said is None and element.name == "article" for e in element.around()}
+        if any(e.is_aside() for e in around - holders):
+            text = max(text, _open_text(parts, template, holders | around)[0], key=len)
+    return text
+
+
+def _open_text(parts: list[tuple[Element, str | None]], template: set[int], holders: set[Element]) -> tuple[str, bool]:
+    """The text outside asides, and whether a content element holds it."""
     found, contents = [], set()
-    for element, text in blocks(page or ""):
+    for element, text in parts:
         chain = (element, *element.around())
-        if any(e.is_aside() for e in chain):
+        if any(e not in holders and e.is_aside() for e in chain):
             continue
         if text is None:
             if element.is_content() and (not template or _key(element, None) in template or element.name in CONTENT):
@@ -145,8 +174,8 @@ def main_text(page: str | None, template: set[int]) -> str:
     named = {e for e in contents if e.name in CONTENT} or contents
     inner = {e for e in named if e.name == "article"} or named
     if inner and any(inner.intersection(chain) for chain, _, _ in found):
-        return "\n".join(text for chain, _, text in found if inner.intersection(chain))
-    return "\n".join(text for _, element, text in found if _key(element, text) not in template)
+        return "\n".join(text for chain, _, text in found if inner.intersection(chain)), True
+    return "\n".join(text for _, element, text in found if _key(element, text) not in template), False
 
 
 def deduce_templates(pages: DataFrame, sizes: DataFrame, host: str, html_column: str) -> DataFrame:

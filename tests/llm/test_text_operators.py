@@ -209,6 +209,20 @@ def test_articles_are_taken_out_of_their_template(spark):
     assert (found[20], found[21], found[22]) == ("", "", "just text &am")
 
 
+def test_names_of_wrappers_and_article_parts_lose_no_text():
+    """Made-up pages."""
+    body = '<article><p>Story</p><div class="{}"><p>Part</p></div></article>'
+    for wrapper in ("site has-sidebar", "no-sidebar", "sidebar", "widget"):
+        assert page_text.main_text(f'<div class="{wrapper}">{body.format("x")}</div>', set()) == "Story\nPart"
+    assert page_text.main_text(f"<form>{body.format('x')}</form>", set()) == "Story\nPart"
+    for name in ("recipe-menu", "social-history"):
+        assert page_text.main_text(body.format(name), set()) == "Story\nPart"
+    for name in ("ad-slot", "share-buttons", "x comments"):
+        assert page_text.main_text(body.format(name), set()) == "Story"
+    teaser = '<div class="related"><article>Teaser</article></div>'
+    assert page_text.main_text(f"<main><p>Story</p>{teaser}</main>", set()) == "Story"
+
+
 def test_templates_of_large_and_small_hosts(spark):
     """Made-up pages: one host with most of them, one with two in a thousand; both have a repeated line."""
     page = "<body><div><p>Same line</p></div><div><p>Story {i}</p></div></body>"
