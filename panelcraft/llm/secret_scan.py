@@ -35,13 +35,20 @@ DICTIONARY = (
     "session", "some", "string", "table", "test", "the", "this", "token", "user", "value", "version", "your",
 )
 WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
-SIGN = re.compile(r"[:=]")
-NAME_BEFORE = re.compile(r"(?:" + "|".join(map(re.escape, SECRET_NAMES)) + r")[\"']?\s{0,3}$", re.IGNORECASE)
-NAMED = re.compile(r"\s{0,3}[\"']?([^\s\"',;]{8,})")
+SIGN = re.compile(r"=>|:=|[:=]")
+#: Any name with a secret's word in it, up to its sign.
+NAME_BEFORE = re.compile(r"(?:" + "|".join(map(re.escape, (*SECRET_NAMES, "passphrase", "_key", "-key", "_pass"))) + r")[\w.-]{0,40}[\"'\])]{0,3}\s{0,3}$", re.IGNORECASE)
+NAMED = re.compile(r"\s{0,3}(?:(?:Bearer|Basic)\s+)?(?:\"([^\"\n]{4,})\"|'([^'\n]{4,})'|([^\s\"',;]{4,}))", re.IGNORECASE)
+#: The password in a URL, up to the last @ before its path.
+IN_URL = re.compile(r"://[^\s/:@\"'<>]*:([^\s/\"'<>]+)@")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?:(?!-----).)*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----|(?:\s*[A-Za-z0-9+/=]{20,})+)", re.DOTALL)
+#: Keys that their first letters give away.
+PREFIXED = re.compile(r"\b(?:AKIA|ASIA|gh[opsur]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abeoprs]-|AIza|npm_|hf_|SG\.|eyJ)[\w.-]{12,}")
 FROM_DIGIT = re.compile(r"[0-9][A-Za-z0-9+/_=-]*")
 TOKEN_LETTERS = frozenset(string.ascii_letters + "+/_=-")
 MIN_LOOSE = 20
 NEAR = re.compile(r"[A-Za-z][A-Za-z0-9_-]*")
+SIGN_LAST = re.compile(r"\s*(?:=>|:=|[:=])\s*(?:(?:Bearer|Basic)\s+)?[\"']?$", re.IGNORECASE)
 KINDS = {c: k for k, group in enumerate((string.ascii_lowercase, string.ascii_uppercase, string.digits)) for c in group}
 MIN_SCORE = 0.5
 
@@ -66,18 +73,28 @@ def describe(value: str, before: str, after: str) -> list[float]:
         float(before.rstrip("\"'").endswith(("/", "\\", "."))) + float(after[:1] in ("/", "\\")),
         max((i + 1 for i, w in enumerate(near) if any(s in w for s in SECRET_NAMES)), default=0),
         max((i + 1 for i, w in enumerate(near) if w in PLAIN_NAMES), default=0),
+        float(IN_URL.search(before[-60:] + value + after[:1]) is not None),
+        float(KEY_BLOCK.match(value) is not None),
+        float(PREFIXED.match(value) is not None),
+        float(NAME_BEFORE.search(SIGN_LAST.sub("", before)) is not None),
     ]
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
     """Start and end of everything in the text that may be a secret.
 
-    That is a value assigned to the name of a secret, or any long token with a digit.
+    That is a value assigned to a name with a secret's word in it, a password in a URL, a
+    private key block, a key with a known prefix, or any long token with a digit.
     """
     found = []
     for sign in SIGN.finditer(text):
-        if NAME_BEFORE.search(text, max(0, sign.start() - 20), sign.start()) and (value := NAMED.match(text, sign.end())):
-            found.append(value.span(1))
+        if NAME_BEFORE.search(text, max(0, sign.start() - 60), sign.start()) and (value := NAMED.match(text, sign.end())):
+            found.append(value.span(value.lastindex))
+    if "://" in text:
+        found += [m.span(1) for m in IN_URL.finditer(text)]
+    if "-----BEGIN " in text:
+        found += [m.span() for m in KEY_BLOCK.finditer(text)]
+    found += [m.span() for m in PREFIXED.finditer(text)]
     named, until = len(found), 0
     for token in FROM_DIGIT.finditer(text):
         start = token.start()
@@ -137,6 +154,32 @@ def starter_findings(count: int = 6000, seed: int = 7) -> list[tuple[str, str, s
         if r.random() < 0.2:
             value, name = value.upper(), name.upper()
         found.append((prose() + name + assign + quote, value, quote + " " + prose(), label))
+    common = lambda: r.choice((word().title, word))() + r.choice(("", "-", "_", ".")) + word() + pick(string.digits, r.randint(0, 4)) + r.choice(("", "!", "&3", "#"))
+    chosen = lambda: r.choice((common, lambda: "-".join(word() for _ in range(3)), lambda: pick(mixed + "!&#%", r.randint(6, 14))))()
+    prefixes = ("AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "npm_", "hf_")
+    code = lambda: r.choice((word() + "." + word() + "()", word() + "(" + word() + ")", "self." + word(), word() + "." + word(), word() + "[0]", word() + "_" + word(), word(), word().title()))
+    filled = lambda: code() if r.random() < 0.6 else r.choice((r.choice(harmless[:2] + harmless[6:])(), r.choice(("None", "null", "true", "false", "required", "string", "<password>", "os.environ[", "getpass()", "changeme"))))
+    for i in range(count * 2 // 3):
+        quote, assign = r.choice(("", '"', "'")), r.choice((" = ", "=", ": ", " := ", " => "))
+        name = r.choice(("", word() + "_", "DB_")) + r.choice(SECRET_NAMES) + r.choice(("", "", "_key", "_" + word()))
+        name = name.upper() if r.random() < 0.4 else name
+        url = prose() + r.choice(("postgres", "mysql", "https", "redis", "amqp")) + "://" + word() + ":"
+        kind = i % 10
+        if kind < 2:  # a password that a person chose
+            found.append((prose() + name + assign + quote, chosen(), quote + " " + prose(), 1))
+        elif kind == 2:
+            found.append((url, chosen(), "@" + word() + "/" + word(), 1))
+        elif kind in (3, 6, 7):
+            found.append((prose() + r.choice(("", word() + " = " + quote)), r.choice(prefixes) + pick(mixed, r.randint(16, 40)), quote + " " + prose(), 1))
+        elif kind == 4:
+            block = "PRIVATE KEY-----"
+            found.append((prose() + "\n", f"-----BEGIN {r.choice(('', 'RSA ', 'EC '))}{block}\n{pick(mixed + '+/', r.randint(60, 900))}\n-----END {block}", "\n" + prose(), 1))
+        else:  # a filled-in value, code or a plain word in the same places
+            if r.random() < 0.3:
+                name, quote = r.choice(("authors", "Author", "authority", "tokenizer", "tokens", "secretary")), ""
+            before, after = r.choice(((prose() + name + assign + quote, quote + " "), (url, "@" + word())))
+            found.append((before, filled(), after + prose(), 0))
+    r.shuffle(found)
     return found
 
 

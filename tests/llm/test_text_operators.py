@@ -258,6 +258,20 @@ def test_secrets_are_found_and_lookalikes_left(spark):
     assert texts[6] == 'token = "[secret]"\n' * 2
 
 
+def test_chosen_passwords_urls_and_key_blocks_are_found():
+    # Made-up credentials.
+    block = "-----BEGIN RSA PRIVATE KEY-----\nMIIEow" + "aB3/x9Kq" * 12 + "\n-----END RSA PRIVATE KEY-----"
+    told = {
+        "postgres://app:s3cretpw@host/db": "s3cretpw", 'password := "tr0ub4dor&3"': "tr0ub4dor&3", 'SECRET_KEY = "correct-horse-battery"': "correct-horse-battery",
+        "password: hunter2": "hunter2", "'db_password' => 'Winter-rain42'": "Winter-rain42", f"see\n{block}\nend": block, "use ghp_" + "a1B2c3D4" * 4 + " now": "ghp_" + "a1B2c3D4" * 4,
+    }
+    model = secret_scan.SecretFilter.train(secret_scan.starter_findings())
+    judged = lambda text: {text[a:b]: model.chance([secret_scan._described(text, a, b)])[0] >= secret_scan.MIN_SCORE for a, b in secret_scan.candidates(text)}
+    assert {text: [v for v, hit in judged(text).items() if hit] for text in told} == {text: [v] for text, v in told.items()}
+    for text in ("password = None", 'api_key = "your_api_key_here"', "https://user:password@example", "authors: Smith and Jones", "token = line.split()"):
+        assert not any(judged(text).values()), text
+
+
 def test_forest_holds_on_findings_it_has_not_seen():
     findings = secret_scan.starter_findings()
     model = secret_scan.SecretFilter.train(findings[:4500])
