@@ -134,8 +134,10 @@ def score_documents(documents: DataFrame, labels: DataFrame, id_column: str = "d
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents the classifier accepts, all columns as they are."""
+    """The documents the classifier accepts, all columns as they are; without usable labels, all documents."""
     stats = cut_lineage(documents.select(F.col(id_column), text_statistics(F.col(text)).alias("stats")))
     model = QualityModel.train(stats, labels.where(in_training(id_column)), id_column)
+    if model.model is None:
+        return documents
     scored = documents.withColumn("_score", model.score_texts(F.col(text)))
     return scored.where(F.col("_score") >= KEEP_SCORE).drop("_score")

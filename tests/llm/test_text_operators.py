@@ -242,6 +242,11 @@ def test_classifier_on_held_out_labels(spark, small_dir, nothing):
     assert quality_model.score_documents(nothing, labels).count() == 0
 
 
+def test_without_labels_every_document_is_kept(spark, documents):
+    for labels in ([], [(1, None), (3, 7)]):
+        assert quality_model.keep_good(documents, spark.createDataFrame(labels, "doc_id long, quality int")).count() == len(TEXTS)
+
+
 def test_secrets_are_found_and_lookalikes_left(spark):
     # Made-up credentials.
     secret = "9f8a6b1c0d7e4f2a3b5c6d7e8f9a0b1c2d3e4f5a"
