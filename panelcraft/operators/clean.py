@@ -26,6 +26,7 @@ from panelcraft.functions import (
 )
 
 KEYS = ("state", "year", "sex")
+RAW_KEYS = ("state", "date", "sex")
 
 
 def clean_cube(
@@ -57,6 +58,16 @@ def clean_cube(
     return out
 
 
+def raw_groups(df: DataFrame, *aggregates: Column, keys: tuple[str, ...] = RAW_KEYS) -> DataFrame:
+    """``df`` aggregated per raw, uncleaned key.
+
+    The keys returned depend on the size of their group. Without that, Spark would move a
+    later filter on cleaned labels below the aggregate and clean the labels of every row.
+    """
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"), *aggregates)
+    return groups.withColumns({key: F.when(F.col("_size") > 0, F.col(key)) for key in keys}).drop("_size")
+
+
 def raw_sums(df: DataFrame, measure: str, *more: str) -> DataFrame:
     """``measure`` summed per raw state, date and sex (and ``more``), before any cleaning.
 
@@ -64,7 +75,7 @@ def raw_sums(df: DataFrame, measure: str, *more: str) -> DataFrame:
     distinct combination instead of once per row. A group without values stays null.
     """
     value = nan_to_null(F.col(measure)).cast("double")
-    return df.groupBy("state", "date", "sex", *more).agg(F.sum(value).alias(measure))
+    return raw_groups(df, F.sum(value).alias(measure), keys=(*RAW_KEYS, *more))
 
 
 def in_domain(domain: Domain, states: bool = True, years: bool = True, sexes: bool = True) -> Column:

@@ -94,7 +94,7 @@ def enrolment_parity(
         known = rows.where("state IS NOT NULL AND district IS NOT NULL").withColumn("sex", category_by(rules, "sex"))
         return preferred_state(known.where(boys | girls), aliases, rules)
 
-    pupils = placed(enrolment.select("year", "sex", "state", "district", "students").distinct())
+    pupils = placed(enrolment.select(F.col("year").cast("int").alias("year"), "sex", "state", "district", "students").distinct())
     pupils = pupils.groupBy(*place).agg(*per_sex("students", "boys", "girls"))
     aged = pop.where((clean_label("age") == age) & _overall("ethnicity"))
     aged = placed(aged.select("state", "district", "date", "sex", "released_at", F.col("population").alias("value")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelcraft.config import DEFAULT_DOMAIN, DEFAULT_RULES, Domain, LabelRules
 from panelcraft.functions import (
     clean_label,
+    nan_to_null,
     net_change,
     normalize_category,
     normalize_region,
@@ -26,11 +27,21 @@ from panelcraft.functions import (
     title_case,
     to_number_lenient,
     year_lenient,
+    year_of_date,
     year_strict,
 )
 from panelcraft.operators import allocate as alloc
 from panelcraft.operators import quality
-from panelcraft.operators.clean import KEYS, clean_cube, in_domain, mark_total_slice, raw_sums, sum_by_keys
+from panelcraft.operators.clean import (
+    KEYS,
+    RAW_KEYS,
+    clean_cube,
+    in_domain,
+    mark_total_slice,
+    raw_groups,
+    raw_sums,
+    sum_by_keys,
+)
 from panelcraft.operators.panel import (
     attach_position,
     complete_panel,
@@ -52,7 +63,7 @@ from panelcraft.operators.schema import (
 )
 from panelcraft.plans import landing as landing_plan
 from panelcraft.plans import csv_folder, federation, panels, revisions, vitals
-from panelcraft.session import output_path
+from panelcraft.session import cut_lineage, output_path
 from panelcraft.sources import csvio
 from panelcraft.sources import landing as landing_src
 from panelcraft.sources import tables as T
@@ -204,8 +215,8 @@ def group_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct cleaned (state, year, sex) keys of the population cube."""
-    pop = Sources(spark, base_dir).population("state", "date", "sex").distinct()
-    return clean_cube(pop.withColumn("population", F.lit(0.0)), "population", "text").select(*KEYS).distinct()
+    found = raw_groups(Sources(spark, base_dir).population(*RAW_KEYS))
+    return clean_cube(found.withColumn("population", F.lit(0.0)), "population", "text").select(*KEYS).distinct()
 
 
 def filter_domain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -419,10 +430,11 @@ def enrolment_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected against actual rows of the resilient and enrolment panels; warns below 300."""
-    src = Sources(spark, base_dir)
-    pop, births, deaths = _cubes(spark, base_dir)
-    resilient = panels.build_resilient_panel(spark, pop, births, deaths)
-    enrolment = panels.build_enrolment_panel(pop, births, deaths, src.enrolment("state", "year", "sex", "students"))
+    students = Sources(spark, base_dir).enrolment("state", "year", "sex", "students")
+    sums = panels.measure_sums(panels.enrolment_inputs(*_cubes(spark, base_dir), students), DEFAULT_DOMAIN)
+    vital = (panels.measure(sums, "population", "population"), panels.measure(sums, "births"), panels.measure(sums, "deaths"))
+    resilient = panels.resilient_from_sums(spark, *vital)
+    enrolment = panels.enrolment_from_sums(*vital, panels.measure(sums, "students"))
     report = quality.union_all(
         [
             quality.coverage_row(resilient, "resilient_panel", DEFAULT_DOMAIN.size),
@@ -548,10 +560,9 @@ def lookup_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _steps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return alloc.allocation_steps(
-        _birth_sums(spark, base_dir), _panel_weights(spark, base_dir), alloc.STANDARD, broadcast_weights=True
-    )
+def _steps(spark: SparkSession, base_dir: str, births: DataFrame | None = None) -> DataFrame:
+    sums = _birth_sums(spark, base_dir) if births is None else births
+    return alloc.allocation_steps(sums, _panel_weights(spark, base_dir), alloc.STANDARD, broadcast_weights=True)
 
 
 def share_with_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -571,8 +582,9 @@ def unpivot_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reported Male/Female birth sums and the allocated parts, tagged by source."""
-    reported = alloc.members(_birth_sums(spark, base_dir)).withColumn("source", F.lit("reported"))
-    allocated = alloc.allocated_rows(_steps(spark, base_dir)).withColumn("source", F.lit("allocated"))
+    births = cut_lineage(_birth_sums(spark, base_dir))
+    reported = alloc.members(births).withColumn("source", F.lit("reported"))
+    allocated = alloc.allocated_rows(_steps(spark, base_dir, births)).withColumn("source", F.lit("allocated"))
     return quality.union_all([reported, allocated])
 
 
@@ -597,7 +609,7 @@ def fill_zero_cast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def allocation_conservation_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state and year, whether splitting Both births kept the total count."""
-    sums = _birth_sums(spark, base_dir)
+    sums = cut_lineage(_birth_sums(spark, base_dir))
     allocated = alloc.allocate_totals(sums, _panel_weights(spark, base_dir), alloc.STANDARD, broadcast_weights=True)
     return quality.allocation_conservation(sums, allocated)
 
@@ -742,17 +754,12 @@ def state_year_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     arrived shows here as 0 rows."""
     pop, births, deaths = _cubes(spark, base_dir)
     inputs = {"population": (pop, "population"), "births": (births, "abs"), "deaths": (deaths, "abs")}
-    rows = clean_cube(panels.stacked_rows(inputs), "raw_value", "text", keep=("measure",))
+    counts = (F.count(F.lit(1)).alias("rows"), F.count(nan_to_null(F.col("raw_value"))).alias("values"))
+    groups = raw_groups(panels.stacked_rows(inputs), *counts, keys=("measure", "state", "date"))
+    rows = groups.select("measure", normalize_region(stringify("state")).alias("state"), year_of_date("date", month_first=False).alias("year"), "rows", "values")
     rows = rows.filter(in_domain(DEFAULT_DOMAIN, sexes=False))
     counted = rows.groupBy("state", "year").agg(
-        *[
-            agg
-            for m in inputs
-            for agg in (
-                F.count_if(F.col("measure") == m).alias(f"{m}_rows"),
-                F.count_if((F.col("measure") == m) & F.col("value").isNotNull()).alias(f"{m}_values"),
-            )
-        ]
+        *[F.sum(F.when(F.col("measure") == m, F.col(kind))).alias(f"{m}_{kind}") for m in inputs for kind in ("rows", "values")]
     )
     state_years = key_grid(spark, DEFAULT_DOMAIN).select("state", "year").distinct()
     out = state_years.join(F.broadcast(counted), ["state", "year"], "left")

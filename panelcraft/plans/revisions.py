@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft import config
@@ -11,6 +11,12 @@ from panelcraft.functions import clean_label, nan_to_null, normalize_category, n
 CELL = ("state", "district", "date", "sex", "age", "ethnicity")
 
 
+def publication_year(released_at: str = "released_at") -> Column:
+    """Calendar year (UTC) of a release, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(released_at) / F.lit(86_400_000_000)).cast("int")
+    return F.year(F.date_from_unix_date(days))
+
+
 def revision_history(pop: DataFrame) -> DataFrame:
     """Every release of each cell in time order, with its change against the one before.
 
@@ -55,7 +61,7 @@ def population_vintages(pop: DataFrame) -> DataFrame:
         revision_history(pop)
         .filter((F.col("sex") == config.BOTH) & overall & F.col("state").isNotNull())
         .withColumn("step", value - F.coalesce(F.lag(value).over(in_time), F.lit(0.0)))
-        .select("state", year_lenient("date").alias("year"), F.year("released_at").alias("vintage"), "step", "release_no")
+        .select("state", year_lenient("date").alias("year"), publication_year().alias("vintage"), "step", "release_no")
         .filter("year IS NOT NULL")
         .groupBy("state", "year", "vintage")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("release_no") == 1).alias("new"))

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 BOM = "\ufeff"
 
-# Lines are built as text, so the writer adds neither separators nor quotes.
 _WRITE_OPTIONS = {
     "header": "true",
-    "sep": "\x01",
-    "quote": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
     "nullValue": "",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
+# For rows built as one text: the writer adds neither separators nor quotes.
+_LINE_OPTIONS = {**_WRITE_OPTIONS, "sep": "\x01", "quote": ""}
+# For rows whose texts hold line ends, which only the writer's own quotes can keep.
+_FIELD_OPTIONS = {**_WRITE_OPTIONS, "escape": '"'}
 _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Quoted text may hold line ends, so each part file is read by one task.
+    "multiLine": "true",
+    "lineSep": "\n",
 }
 
 
@@ -46,12 +51,20 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
     With ``bom`` every part file starts with the byte-order mark, which BI and
     spreadsheet tools use to detect UTF-8: the mark is put in front of the first
     header name, and every part file repeats the header. ``single_file`` is for
-    outputs of bounded size, such as a panel over a fixed key domain.
+    outputs of bounded size, such as a panel over a fixed key domain. Rows whose texts hold
+    line ends follow in files of their own.
     """
-    out = df.select(csv_line(df).alias((BOM if bom else "") + ",".join(df.columns)))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    mark = BOM if bom else ""
+    texts = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, StringType)]
+    broken = F.exists(F.array(F.lit(""), *texts), lambda text: text.rlike(r"[\r\n]"))
+    broken = F.coalesce(broken, F.lit(False))
+    found = Observation()
+    out = df.coalesce(1) if single_file else df
+    lines = out.observe(found, F.count_if(broken).alias("broken")).where(~broken)
+    lines.select(csv_line(df).alias(mark + ",".join(df.columns))).write.mode("overwrite").options(**_LINE_OPTIONS).csv(path)
+    if found.get["broken"]:
+        fields = out.where(broken).withColumnRenamed(df.columns[0], mark + df.columns[0])
+        fields.write.mode("append").options(**_FIELD_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

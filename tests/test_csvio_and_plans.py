@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+
 from compare import rows_of_spark
 from panelcraft.plans import jobs, panels
 from panelcraft.sources import csvio
@@ -41,6 +43,15 @@ def test_bom_in_every_part_file(spark, scratch_dir):
     assert rows_of_spark(back) == rows_of_spark(df)
 
 
+def test_csv_round_trip_keeps_line_ends(spark, scratch_dir):
+    # Made-up texts with line ends in every place.
+    texts = ["Johor\n", "\nJohor", "a\n\nb", "a\r\nb", "\r", "\n", "x\n,\"y\"\n\n", "plain"]
+    df = spark.createDataFrame([(t, str(i), i, float(i)) for i, t in enumerate(texts)], ROWS)
+    back = csvio.write_and_read_back(df.repartition(2), f"{scratch_dir}/lines", bom=True)
+    assert rows_of_spark(back) == rows_of_spark(df)
+    assert csvio.write_and_read_back(df.limit(0), f"{scratch_dir}/none").collect() == []
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -61,3 +72,11 @@ def test_panel_plans_have_no_python_and_no_cartesian(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.group_sum(spark, small_dir))
     assert "ReadSchema: struct<state:string,date:string,sex:string,population:double>" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.group_sum, jobs.allocate_totals_resilient, jobs.distinct_keys, jobs.total_detail_consistency])
+def test_labels_are_cleaned_after_the_first_aggregate(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "trim(" in plan
+    # In a plan's text a node's inputs stand below it: nothing under the last aggregate cleans.
+    assert "trim(" not in plan[plan.rindex("Aggregate [") :].partition("\n")[2]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcraft import config
 from panelcraft.operators.schema import canonical_rows, describe_files, rejected_files
+from panelcraft.plans import jobs
 from panelcraft.sources import landing
 
 FILES = "file_id bigint, path string, dataset string, received_at timestamp, content binary"
@@ -115,3 +116,57 @@ def test_header_only_and_short_lines(spark):
     cells = landing.cells(landing.parse_files(files)).orderBy("column").collect()
     assert [(c["column"], c["value"]) for c in cells] == [("a", "1"), ("b", None), ("c", None)]
     assert landing.parse_files(files).filter(F.col("file_id") == 2).first()["data_lines"] == 0
+
+
+def _delivery(spark, folder, contents):
+    """A folder whose landing table holds ``contents``."""
+    _files(spark, contents).write.parquet(f"{folder}/landing_files.parquet")
+    return folder
+
+
+def test_first_numeric_column_may_be_a_year(spark, scratch_dir):
+    # Made-up count files for the test.
+    contents = [
+        ("births", b"state,year,sex,abs\nJohor,2001,male,5\n"),
+        ("deaths", b"state,sex,deaths,year\nJohor,male,n/a,2001\nJohor,male,7,2001\n"),
+        ("births", b"state,sex\nJohor,male\n"),
+        ("population", b"state,year,sex,value\nJohor,2001,male,5\n"),
+    ]
+    found = jobs.resolve_first_numeric(spark, _delivery(spark, scratch_dir, contents)).collect()
+    assert sorted(map(tuple, found)) == [(1, "year"), (2, "deaths"), (3, None)]
+
+
+def test_missing_student_columns_are_flagged(spark, scratch_dir):
+    contents = [
+        ("students", b"Year,Sex,State,student_count\n2001,male,Johor,5\n"),
+        ("students", b"Year,State,student_count\n2001,Johor,5\n"),
+        ("students", b"Year,gender,State\n2001,male,Johor\n"),
+        ("students", b"Year,State\n2001,Johor\n"),
+        ("births", b"year,state\n2001,Johor\n"),
+    ]
+    found = jobs.default_missing_columns(spark, _delivery(spark, scratch_dir, contents)).collect()
+    assert sorted(map(tuple, found)) == [(1, False, False), (2, False, False), (3, True, False), (4, True, True)]
+
+
+def test_panels_from_delivered_files(spark, scratch_dir):
+    # Made-up deliveries: two layouts, births only as a total of both sexes.
+    contents = [
+        ("population", b"state,date,sex,pop\nJohor,2001-01-01,male,30\nJohor,2001-01-01,female,10\n"),
+        ("population", b"state,Tahun,sex,jumlah\n johor,2001,L,1000\nAtlantis,2001,L,5\n"),
+        ("births", b"state,year,sex,abs\nJohor,2001,both,104\n"),
+        ("deaths", b"state,year,sex,kematian\nJohor,2001,male,3\nJohor,2001,male,-\n"),
+        ("students", b"Year,gender,State,student_count\n2001,P,Johor,7\n"),
+    ]
+    folder = _delivery(spark, scratch_dir, contents)
+    panel = jobs.landing_resilient_panel(spark, folder)
+    cells = {(r["state"], r["year"], r["sex"]): r for r in panel.collect()}
+    assert len(cells) == 320
+    male, female = cells["Johor", 2001, "Male"], cells["Johor", 2001, "Female"]
+    # 104 births split by 1030 to 10: the male part is 103.
+    assert (male["population"], male["live_births"], male["deaths"]) == (1030.0, 103, 3)
+    assert (female["population"], female["live_births"], female["deaths"]) == (10.0, 1, 0)
+    assert (male["births_per_1000"], male["natural_increase"]) == (100.0, 100)
+    enrolled = {(r["state"], r["year"], r["sex"]): r for r in jobs.landing_enrolment_panel(spark, folder).collect()}
+    assert set(enrolled) == {("Johor", 2001, "Male"), ("Johor", 2001, "Female")}
+    assert enrolled["Johor", 2001, "Female"]["students"] == 7
+    assert enrolled["Johor", 2001, "Male"]["live_births"] == 0

@@ -34,3 +34,14 @@ def test_vintages_keep_a_cell_until_it_is_released_anew(spark):
     rows = population_vintages(_releases(spark)).collect()
     found = {(r["state"], r["year"], r["vintage"]): (r["population"], r["cells"]) for r in rows}
     assert found == {("Kedah", 2010, 2011): (10.0, 1), ("Kedah", 2010, 2012): (15.0, 2), ("Kedah", 2010, 2013): (12.5, 2)}
+
+
+def test_vintages_follow_utc_in_any_session(spark):
+    late = dt.datetime(2015, 12, 31, 20, tzinfo=dt.timezone.utc)
+    rows = [("Kedah", "1", "2010", "both", "overall", "overall", late, 1.0)]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kuala_Lumpur")
+    try:
+        found = population_vintages(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r["vintage"] for r in found] == [2015]
