@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import bpe, decontamination, mixing, page_text, quality_model, quality_rules, secret_scan, simhash, warc
+from panelcraft.llm import bottom_k, bpe, decontamination, mixing, page_text, quality_model, quality_rules, secret_scan, simhash, warc
 from panelcraft.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def near_duplicate_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document among those that share four fifths of their word pairs."""
+    return bottom_k.near_duplicates(read_table(spark, base_dir, "documents", "doc_id", "text"), shingle_words=2)
+
+
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which benchmark items each document repeats word by word, and whether it is contaminated."""
     documents = read_table(spark, base_dir, "documents", "doc_id", "text")
