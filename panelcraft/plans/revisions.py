@@ -9,6 +9,8 @@ from panelcraft import config
 from panelcraft.functions import clean_label, nan_to_null, normalize_category, normalize_region, year_lenient
 
 CELL = ("state", "district", "date", "sex", "age", "ethnicity")
+# Summaries of 2 ** 14 registers are off by 0.8 % on average.
+SKETCH_BITS = 14
 
 
 def publication_year(released_at: str = "released_at") -> Column:
@@ -70,3 +72,51 @@ def population_vintages(pop: DataFrame) -> DataFrame:
     return steps.select(
         "state", "year", "vintage", F.sum("step").over(until_then).alias("population"), F.sum("new").over(until_then).alias("cells")
     )
+
+
+def revision_outliers(pop: DataFrame, factor: float = 5.0, least: float = 0.001) -> DataFrame:
+    """Releases that changed a cell far more than is usual for cells of their sex, age and ethnicity.
+
+    Usual is the median change in per cent, and the median distance from it the spread; both
+    resist the very mistakes that are looked for.
+    """
+    series = ("sex", "age", "ethnicity")
+    in_time = Window.partitionBy(*CELL).orderBy("released_at")
+    steps = (
+        revision_history(pop)
+        .withColumn("previous", F.lag("population").over(in_time))
+        .where("change != 0 AND previous != 0")
+        .withColumn("pct", F.col("change") / F.col("previous") * 100)
+        .drop("previous", "release_no")
+    )
+
+    def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        medians = rows.groupBy(*series).agg(F.median(value).alias(name)).withColumnsRenamed({c: f"_{c}" for c in series})
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in series]
+        return rows.join(medians, same).drop(*(f"_{c}" for c in series))
+
+    distance = F.abs(F.col("pct") - F.col("usual"))
+    rated = with_median(with_median(steps, F.col("pct"), "usual"), distance, "spread")
+    return rated.where(distance > factor * F.col("spread") + least).select(*CELL, "released_at", "population", "change", "pct", "usual", "spread")
+
+
+def cell_summaries(pop: DataFrame) -> DataFrame:
+    """One small summary (a sketch) of the cells released in each publication year."""
+    missing = [F.col(c).isNull() for c in CELL]
+    cell = F.xxhash64(*CELL, *missing)
+    return pop.groupBy(publication_year().alias("year")).agg(F.hll_sketch_agg(cell, SKETCH_BITS).alias("cells"))
+
+
+def add_summaries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored summaries with those of new releases; earlier releases are not read again."""
+    return stored.unionByName(new).groupBy("year").agg(F.hll_union_agg("cells").alias("cells"))
+
+
+def cells_per_span(summaries: DataFrame) -> DataFrame:
+    """About how many different cells came out in each span of publication years."""
+    every = summaries.agg(F.min("year").alias("first"), F.max("year").alias("last")).where("first IS NOT NULL")
+    spans = every.select(F.explode(F.sequence("first", "last")).alias("from_year"), "last")
+    spans = spans.select("from_year", F.explode(F.sequence("from_year", "last")).alias("to_year"))
+    years = spans.withColumn("year", F.explode(F.sequence("from_year", "to_year")))
+    counted = years.join(summaries, "year", "left").groupBy("from_year", "to_year").agg(F.hll_union_agg("cells").alias("cells"))
+    return counted.select("from_year", "to_year", F.coalesce(F.hll_sketch_estimate("cells"), F.lit(0)).cast("long").alias("cells"))

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from panelcraft.plans.revisions import population_vintages, revision_history
+from panelcraft.plans.revisions import (
+    add_summaries,
+    cell_summaries,
+    cells_per_span,
+    population_vintages,
+    revision_history,
+    revision_outliers,
+)
 
 SCHEMA = "state string, district string, date string, sex string, age string, ethnicity string, released_at timestamp, population double"
 
@@ -45,3 +52,22 @@ def test_vintages_follow_utc_in_any_session(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r["vintage"] for r in found] == [2015]
+
+
+def test_outliers_stand_out_from_their_series(spark):
+    # Made-up cells: all change by about 1 per cent, one by 50.
+    day = lambda n: dt.datetime(2011, 1, n)
+    changes = [1.0, 1.1, 0.9, 1.0, 50.0]
+    rows = [("Kedah", str(d), "2010", "both", "overall", "overall", day(n), v) for d, c in enumerate(changes) for n, v in ((1, 100.0), (2, 100.0 + c), (3, 100.0 + c))]
+    found = revision_outliers(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r["district"], round(r["pct"], 6), round(r["usual"], 6), round(r["spread"], 6)) for r in found] == [("4", 50.0, 1.0, 0.1)]
+
+
+def test_stored_summaries_answer_every_span(spark):
+    cell = lambda i, year: ("Kedah", str(i), "2010", "both", "overall", None, dt.datetime(year, 6, 1), 1.0)
+    first = spark.createDataFrame([cell(i, 2011) for i in range(400)] * 2 + [cell(i, 2013) for i in range(200, 800)], SCHEMA)
+    later = spark.createDataFrame([cell(i, 2013) for i in range(700, 1000)], SCHEMA)
+    stored = add_summaries(cell_summaries(first), cell_summaries(later))
+    found = {tuple(r[:2]): r["cells"] for r in cells_per_span(stored).collect()}
+    true = {(2011, 2011): 400, (2011, 2012): 400, (2011, 2013): 1000, (2012, 2012): 0, (2012, 2013): 800, (2013, 2013): 800}
+    assert set(found) == set(true) and all(abs(found[k] - n) <= 0.05 * n for k, n in true.items())
