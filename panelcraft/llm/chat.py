@@ -22,13 +22,16 @@ TURN = rf"(?s)(?<!\\)### ({ROLE}): (.*?)\n</turn>\n"
 LEARNED_ROLE = "assistant"
 
 
+# A match starts only where a run of backslashes does, so long runs are read once.
+
+
 def escape(text: Column) -> Column:
     """One more backslash before every mark, after any backslashes already there."""
-    return F.regexp_replace(text, rf"(\\*(?:{MARK}))", r"\\$1")
+    return F.regexp_replace(text, rf"(?<!\\)(\\*+(?:{MARK}))", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*(?:{MARK}))", "$1")
+    return F.regexp_replace(text, rf"(?<!\\)\\(\\*+(?:{MARK}))", "$1")
 
 
 def parse(formatted: Column) -> Column:
