@@ -33,6 +33,7 @@ SKETCH_SIZE = 128
 # of them once in ten billion pairs.
 SHARED_PART = 0.57
 BLOCK_DOCUMENTS = 512
+BROADCAST_ROWS = 1_000_000
 HASH_SEED = 42
 
 
@@ -173,14 +174,16 @@ def near_duplicates(
     """One row per document: its id, ``n_shingles``, ``component_id``, the smallest id that
     links lead to, and ``kept``, whether that is the document itself."""
     sets = cut_lineage(sketches(documents, id_column, text, shingle_words, k))
-    nodes = sets.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
-    nodes = cut_lineage(nodes)
-    first = sets.join(nodes, (F.col("id") == F.col("node")) & (sets["digest"] == nodes["digest"])).dropDuplicates(["node"])
-    clusters = cut_lineage(_clusters(first.select("node", "sketch", F.size("sketch").alias("kept")), k))
+    # Equal sets have equal sketches, so any of them stands for its group.
+    groups = sets.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"))
+    clusters = cut_lineage(_clusters(groups.select("node", "sketch", F.size("sketch").alias("kept")), k))
     texts = documents.select(F.col(id_column).alias("node"), F.col(text).alias("text"))
-    members = texts.join(clusters, "node").dropDuplicates(["node"])
+    # Few documents are in a cluster: the texts stay where they are unless the list is long.
+    listed = F.broadcast(clusters) if clusters.count() <= BROADCAST_ROWS else clusters
+    members = texts.join(listed, "node").dropDuplicates(["node", "text"])
     links = cut_lineage(_links(members, shingle_words, percent, k))
     components = connected_components(links, "a", "b")
+    nodes = sets.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
     of_set = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return sets.join(of_set, "digest", "left").select(
         F.col("id").alias(id_column),
