@@ -32,16 +32,16 @@ _PLACES = 48
 
 _CLIMB = """
 WITH RECURSIVE climb MAX RECURSION LEVEL 200 AS (
-  SELECT place, up, slot, folded, CAST(NULL AS BINARY) AS siblings, depth FROM {start}
+  SELECT place, up, slot, folded, CAST(NULL AS BINARY) AS siblings FROM {start}
   UNION ALL
-  SELECT /*+ {hint}(n) */ c.place, n.up, n.slot,
+  SELECT /*+ <hint>(n) */ c.place, n.up, n.slot,
     unhex(sha2(array_join(transform(n.children, (d, i) -> IF(i = c.slot, lower(hex(c.folded)), d)), ''), 256)),
-    unhex(array_join(filter(n.children, (d, i) -> i != c.slot), '')),
-    c.depth - 1
+    <siblings>
   FROM climb c JOIN {nodes} n ON c.up = n.node
 )
-SELECT * FROM climb LIMIT ALL
+SELECT * FROM climb WHERE <kept> LIMIT ALL
 """
+_SIBLINGS = "unhex(array_join(filter(n.children, (d, i) -> i != c.slot), ''))"
 
 
 def digest(*fields: Column | str) -> Column:
@@ -91,7 +91,6 @@ def _linked(members: DataFrame) -> DataFrame:
         {
             "up": F.when(at_root, F.col("outer")).otherwise(parent),
             "slot": F.when(at_root, F.col("outer_slot")).otherwise((F.col("index") % FAN_OUT).cast("int")),
-            "depth": F.col("top") + F.col("height"),
         }
     )
 
@@ -101,14 +100,14 @@ _TREE = ("first", "top", "outer", "outer_slot")
 
 def _parents(level: DataFrame) -> DataFrame:
     """The nodes right above the members of ``level``."""
-    children = F.transform(F.array_sort(F.collect_list(F.struct("slot", "digest"))), lambda c: c["digest"])
+    children = F.transform(F.array_sort(F.collect_list(F.struct("slot", "digest"))), lambda c: F.lower(F.hex(c["digest"])))
     parents = level.groupBy(F.col("up").alias("node")).agg(
         children.alias("children"),
         F.floor(F.min("index") / FAN_OUT).alias("index"),
         (F.min("height") - 1).alias("height"),
         *(F.min(c).alias(c) for c in _TREE),
     )
-    return _linked(parents.withColumn("digest", F.sha2(F.array_join("children", ""), 256)))
+    return _linked(parents.withColumn("digest", F.unhex(F.sha2(F.array_join("children", ""), 256))))
 
 
 def _grown(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -122,16 +121,51 @@ def _grown(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             levels.append(parents.withColumn("step", F.lit(step)))
             level = parents.where("height > 0")
         built = cut_lineage(reduce(DataFrame.unionByName, levels))
-        tables.append(built.select("node", "up", "slot", "children", "depth"))
+        tables.append(built.select("node", "up", "slot", "children"))
         roots = roots.unionByName(built.where("height = 0").select(roots.columns))
         level = built.where((F.col("step") == len(levels) - 1) & (F.col("height") > 0))
         left -= len(levels)
     return tables, roots
 
 
-def _climb(start: DataFrame, nodes: DataFrame, hint: str) -> DataFrame:
-    """One row per climber and step: where it came to, its folded digest, the siblings met."""
-    return cut_lineage(start.sparkSession.sql(_CLIMB.replace("{hint}", hint), start=start, nodes=nodes))
+def _climb(start: DataFrame, nodes: DataFrame, hint: str, siblings: str = _SIBLINGS, kept: str = "true") -> DataFrame:
+    """One row per climber (a place) and step: its next parent, folded digest, the siblings met."""
+    query = _CLIMB.replace("<hint>", hint).replace("<siblings>", siblings).replace("<kept>", kept)
+    return cut_lineage(start.sparkSession.sql(query, start=start, nodes=nodes))
+
+
+def _met(steps: DataFrame) -> DataFrame:
+    """All siblings of each climber in one text, from the deepest step up; ``steps`` may hold
+    other columns of which each climber has one value."""
+    others = [c for c in steps.columns if c not in ("place", "up", "slot", "folded", "siblings")]
+    # Deeper nodes have greater numbers; nothing is above the root.
+    met = F.when(F.col("siblings").isNotNull(), F.struct((-F.coalesce("up", F.lit(-1))).alias("step"), "siblings"))
+    return steps.groupBy("place").agg(F.array_sort(F.collect_list(met)).alias("met"), *(F.max(c).alias(c) for c in others)).select(
+        "place", F.array_join(F.transform("met", lambda m: F.lower(F.hex(m["siblings"]))), "").alias("proof"), *others
+    )
+
+
+def _ways(start: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``proof`` and ``folded_root`` (binary) of every place in ``start``.
+
+    Near the root all climbers of a branch meet the same siblings, so those are noted once per
+    branch, of which there are fewer than ``FAN_OUT ** (NEAR_ROOT + 1)``.
+    """
+    near = NEAR_ROOT << _PLACES
+    below = _climb(start, nodes.where(F.col("node") >= near), "MERGE")
+    upper = nodes.where(F.col("node") < near)
+    ends = below.where(F.col("up").isNull() | (F.col("up") < near))
+    tops = _climb(ends, upper, "BROADCAST", "CAST(NULL AS BINARY)", "up IS NULL")
+    branch = F.col("up") * FAN_OUT + F.col("slot")
+    branches = ends.select(branch.alias("place"), "up", "slot", F.lit(None).cast("binary").alias("folded")).where("up IS NOT NULL").distinct()
+    tails = _met(_climb(branches, upper, "BROADCAST")).select(F.col("place").alias("branch"), F.col("proof").alias("tail"))
+    none = F.lit(None)
+    notes = below.select("place", "up", "siblings", F.when(F.col("up") < near, branch).alias("branch"), none.cast("binary").alias("root")).unionByName(
+        tops.select("place", "up", none.cast("binary").alias("siblings"), none.cast("long").alias("branch"), F.col("folded").alias("root"))
+    )
+    return _met(notes).join(F.broadcast(tails), "branch", "left").select(
+        "place", F.concat("proof", F.coalesce("tail", F.lit(""))).alias("proof"), F.lower(F.hex("root")).alias("folded_root")
+    )
 
 
 def verify_documents(
@@ -149,8 +183,8 @@ def verify_documents(
         documents.select(
             F.col(source).alias("source"),
             F.col(id_column).alias("id"),
-            digest(*fields).alias("digest"),
-            digest(*(arrived.get(f, f) for f in fields)).alias("got"),
+            F.unhex(digest(*fields)).alias("digest"),
+            F.unhex(digest(*(arrived.get(f, f) for f in fields))).alias("got"),
         ),
         "source", "id", "digest",
     )
@@ -172,36 +206,24 @@ def verify_documents(
     )
     members = leaves.join(trees, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source")
     members = cut_lineage(_linked(members.withColumn("index", F.col("place") - F.col("first"))))
-    levels, subroots = _grown(members.select("digest", "index", "height", *_TREE, "up", "slot", "depth"))
+    levels, subroots = _grown(members.select("digest", "index", "height", *_TREE, "up", "slot"))
     subroots = cut_lineage(subroots.select(F.col("first").alias("tree"), F.col("digest").alias("subroot")))
-    upper, roots = _grown(over.join(subroots, "tree").withColumnRenamed("subroot", "digest").select("digest", "index", "height", *_TREE, "up", "slot", "depth"))
+    upper, roots = _grown(over.join(subroots, "tree").withColumnRenamed("subroot", "digest").select("digest", "index", "height", *_TREE, "up", "slot"))
     root = roots.select("digest").first()
-    nodes = levels + upper
-    steps = [members.select("place", "up", "slot", F.unhex("got").alias("folded"), "depth")]
-    if nodes:
-        rows = reduce(DataFrame.unionByName, nodes)
-        far = _climb(steps[0], rows.where(F.col("depth") >= NEAR_ROOT), "MERGE")
-        ends = far.where((F.col("depth") <= NEAR_ROOT) | F.col("up").isNull()).drop("siblings")
-        steps = [far.where("siblings IS NOT NULL"), _climb(ends, rows.where(F.col("depth") < NEAR_ROOT), "BROADCAST")]
-        steps = [s.select("place", "up", "folded", "siblings", "depth") for s in steps]
-        way = steps[0].unionByName(steps[1])
-    else:
-        way = steps[0].select("place", "up", "folded", none("binary").alias("siblings"), "depth")
-    proofs = way.groupBy("place").agg(
-        F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct((-F.col("depth")).alias("step"), "siblings")))).alias("met"),
-        F.max(F.when(F.col("up").isNull(), F.lower(F.hex("folded")))).alias("folded_root"),
-    )
-    root_digest = F.lit(root[0] if root else None).cast("string")
+    start = members.select("place", "up", "slot", F.col("got").alias("folded"))
+    nodes = levels + upper or [members.limit(0).select("up", "slot", F.col("up").alias("node"), F.array(F.lit("")).alias("children"))]
+    ways = _ways(start, reduce(DataFrame.unionByName, nodes))
+    root_digest = F.lit(root[0].hex() if root else None).cast("string")
     return (
         members.select("place", "id", "digest", "first")
         .join(subroots, F.col("first") == F.col("tree"))
-        .join(proofs, "place")
+        .join(ways, "place")
         .select(
             F.col("id").alias(id_column),
-            F.col("digest").alias("leaf"),
-            "subroot",
+            F.lower(F.hex("digest")).alias("leaf"),
+            F.lower(F.hex("subroot")).alias("subroot"),
             root_digest.alias("root"),
-            F.array_join(F.transform("met", lambda m: F.lower(F.hex(m["siblings"]))), "").alias("proof"),
+            "proof",
             "folded_root",
             (F.col("folded_root") == root_digest).alias("verified"),
         )
