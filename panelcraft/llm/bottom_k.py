@@ -168,23 +168,29 @@ def _links(members: DataFrame, shingle_words: int, percent: int, k: int) -> Data
     return met.groupBy("cluster", "one", "two").applyInPandas(compare, f"a {kind}, b {kind}")
 
 
+def _listed(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast if they are few: sketches and texts then stay where they are."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80, k: int = SKETCH_SIZE
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id``, the smallest id that
     links lead to, and ``kept``, whether that is the document itself."""
-    sets = cut_lineage(sketches(documents, id_column, text, shingle_words, k))
-    # Equal sets have equal sketches, so any of them stands for its group.
-    groups = sets.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"), F.first("sketch").alias("sketch"))
-    clusters = cut_lineage(_clusters(groups.select("node", "sketch", F.size("sketch").alias("kept")), k))
+    found = sketches(documents, id_column, text, shingle_words, k)
+    sets = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
+    filled = sets.where("size > 0 AND id IS NOT NULL")
+    # Of equal sets one row stands for all; only sets that occur again have to be looked up.
+    again = filled.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    again = _listed(cut_lineage(again.select("digest", F.col("first.row").alias("first"))))
+    nodes = filled.join(again, "digest", "left").where("first IS NULL OR first = row")
+    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "sketch", F.size("sketch").alias("kept")), k))
     texts = documents.select(F.col(id_column).alias("node"), F.col(text).alias("text"))
-    # Few documents are in a cluster: the texts stay where they are unless the list is long.
-    listed = F.broadcast(clusters) if clusters.count() <= BROADCAST_ROWS else clusters
-    members = texts.join(listed, "node").dropDuplicates(["node", "text"])
+    members = texts.join(_listed(clusters), "node").dropDuplicates(["node", "text"])
     links = cut_lineage(_links(members, shingle_words, percent, k))
     components = connected_components(links, "a", "b")
-    nodes = sets.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
-    of_set = nodes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    of_set = filled.groupBy("digest").agg(F.min("id").alias("node")).join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return sets.join(of_set, "digest", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
