@@ -8,7 +8,7 @@ import itertools
 import numpy as np
 import pytest
 
-from panelcraft.plans import disclosure, districts, raking, release_jobs
+from panelcraft.plans import disclosure, districts, federation, raking, release_jobs
 
 POP = "state string, district string, date string, sex string, age string, ethnicity string, released_at timestamp, population double"
 COUNTS = "state string, district string, date string, sex string, ethnicity string, released_at timestamp, abs double"
@@ -156,3 +156,11 @@ def test_names_match_their_nearest_state(spark):
     labels = spark.createDataFrame([("Pinang",), ("Trengganu",), ("",), ("Perlak",)], "label string")
     found = {r["label"]: (r["distance"], r["state"]) for r in release_jobs.match_names(labels, ("Penang", "Terengganu", "Perak", "Perlis")).collect()}
     assert found == {"Pinang": (1, "Penang"), "Trengganu": (1, "Terengganu"), "": (5, None), "Perlak": (1, "Perak")}
+
+
+def test_parity_gives_rates_and_a_whole_year(spark, aliases):
+    pop = _pop(spark, *[("Kedah", "1", "2001", s, v, 0, "5-14", "overall") for s, v in (("male", 1.0), ("female", 2.0))])
+    enrolled = spark.createDataFrame([(2001, s, "Kedah", "1", n) for s, n in (("Male", 500), ("P", 500), ("P", 500))], "year long, sex string, state string, district string, students long")
+    found = federation.enrolment_parity(enrolled, pop, aliases)
+    assert found.schema["year"].dataType.simpleString() == "int"
+    assert [tuple(r) for r in found.collect()] == [("Kedah", "1", 2001, 500, 500, 50.0, 25.0, 0.5)]
