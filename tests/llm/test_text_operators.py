@@ -213,14 +213,34 @@ def test_names_of_wrappers_and_article_parts_lose_no_text():
     """Made-up pages."""
     body = '<article><p>Story</p><div class="{}"><p>Part</p></div></article>'
     for wrapper in ("site has-sidebar", "no-sidebar", "sidebar", "widget"):
-        assert page_text.main_text(f'<div class="{wrapper}">{body.format("x")}</div>', set()) == "Story\nPart"
-    assert page_text.main_text(f"<form>{body.format('x')}</form>", set()) == "Story\nPart"
+        assert page_text.main_text(f'<div class="{wrapper}">{body.format("x")}</div>', {}) == "Story\nPart"
+    assert page_text.main_text(f"<form>{body.format('x')}</form>", {}) == "Story\nPart"
     for name in ("recipe-menu", "social-history"):
-        assert page_text.main_text(body.format(name), set()) == "Story\nPart"
+        assert page_text.main_text(body.format(name), {}) == "Story\nPart"
     for name in ("ad-slot", "share-buttons", "x comments"):
-        assert page_text.main_text(body.format(name), set()) == "Story"
+        assert page_text.main_text(body.format(name), {}) == "Story"
     teaser = '<div class="related"><article>Teaser</article></div>'
-    assert page_text.main_text(f"<main><p>Story</p>{teaser}</main>", set()) == "Story"
+    assert page_text.main_text(f"<main><p>Story</p>{teaser}</main>", {}) == "Story"
+
+
+def test_text_that_all_stories_share_stays(spark):
+    """Made-up pages without an article element: stories with one closing paragraph, and copies of one page."""
+    page = '<body><div class="x"><p>Town paper</p></div><div class="y"><p>Story {i}</p><p>Thanks for reading.</p></div><div class="z">Since 1901</div></body>'
+    rows = [(i, f"http://a.example/{i}", page.format(i=i), "own") for i in range(4)]
+    rows += [(10 + i, f"http://copies.example/{i}", "<body><p>Only story</p></body>", "own") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _host string")
+    found = {r["page_id"]: (r["text"], r["_host"]) for r in page_text.extract_main_text(pages).collect()}
+    assert found == {i: (f"Story {i}\nThanks for reading.", "own") for i in range(4)} | {10 + i: ("Only story", "own") for i in range(3)}
+    assert page_text.main_text(page.format(i=1), {}) == "Town paper\nStory 1\nThanks for reading.\nSince 1901"
+    assert page_text.extract_main_text(pages.where("false")).count() == 0
+
+
+def test_classes_must_keep_their_order_and_nest():
+    alike = {1: 1, 2: 1, 3: 3, 4: 3}
+    assert None not in page_text.judge_classes([1, 3, 4, 3, 4, 2], alike).values()
+    assert page_text.judge_classes([1, 3, 2, 4], alike)[3] is None
+    assert page_text.judge_classes([3, 4, 4, 3], alike)[3] is None
+    assert page_text.judge_classes([1, 2], alike)[1] != page_text.judge_classes([2, 1], alike)[1]
 
 
 def test_templates_of_large_and_small_hosts(spark):
