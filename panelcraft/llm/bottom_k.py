@@ -22,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.graph import connected_components
@@ -81,26 +81,25 @@ def sketches(documents: DataFrame, id_column: str, text: str, shingle_words: int
     return documents.select(F.col(id_column).alias("id"), sketched(F.col(text)).alias("s")).select("id", "s.*")
 
 
-def _clusters(nodes: DataFrame, k: int) -> DataFrame:
+def _clusters(nodes: DataFrame) -> DataFrame:
     """Groups of nodes that lists of retained numbers connect: columns node, cluster.
 
     A number kept by one node only needs no list. Counting the others in front leaves of each
-    node its shared numbers, at most k, the rarest of which make the lists.
+    node its shared numbers, at most k, the rarest of which make the lists. A node holds a
+    number once, so even one that all nodes hold brings a task no more than 1/k of the rows.
     """
+    same = Window.partitionBy("number")
     kept = nodes.select("node", "kept", F.explode("sketch").alias("number"))
-    shared = kept.groupBy("number").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = kept.withColumn("holders", F.count("*").over(same)).where("holders > 1")
     needed = F.greatest(F.lit(1), F.floor(F.col("kept") * SHARED_PART)).cast("int")
     rarest = (
-        kept.join(shared, "number")
-        .groupBy("node", "kept")
+        shared.groupBy("node", "kept")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "number"))).alias("shared"))
         .where(F.size("shared") >= needed)
         .select("node", F.explode(F.slice("shared", 1, F.size("shared") - needed + 1)).alias("s"))
         .select("node", "s.number")
     )
-    rarest = cut_lineage(rarest)
-    first = rarest.groupBy("number").agg(F.min("node").alias("first"))
-    edges = rarest.join(first, "number").where("node != first").select("node", "first").distinct()
+    edges = rarest.withColumn("first", F.min("node").over(same)).where("node != first").select("node", "first").distinct()
     return connected_components(edges, "node", "first").withColumnRenamed("component", "cluster")
 
 
@@ -185,7 +184,7 @@ def near_duplicates(
     again = filled.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     again = _listed(cut_lineage(again.select("digest", F.col("first.row").alias("first"))))
     nodes = filled.join(again, "digest", "left").where("first IS NULL OR first = row")
-    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "sketch", F.size("sketch").alias("kept")), k))
+    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "sketch", F.size("sketch").alias("kept"))))
     texts = documents.select(F.col(id_column).alias("node"), F.col(text).alias("text"))
     members = texts.join(_listed(clusters), "node").dropDuplicates(["node", "text"])
     links = cut_lineage(_links(members, shingle_words, percent, k))
