@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.session import cut_lineage
+
 WINDOW_WORDS = 13
 MATCH = "item_id string, item_word int, word int, words int"
 #: ASCII apart from letters and digits separates words; A-Z are lower-cased.
@@ -133,24 +135,26 @@ def benchmark_overlap(
     """``documents`` with a column ``result``: n_words, n_hit, matches, contaminated.
 
     A document is contaminated when matches cover at least ``min_share`` of its words. The
-    benchmark is sent to the tasks in blocks of about ``block_bytes``, each looked up in all
-    documents, so its size is not limited by a task's memory.
+    benchmark is looked up in blocks of about ``block_bytes``, one after another: each is sent to
+    the tasks, and what it matches is written beside the documents to the shared checkpoint
+    folder before the next one, so driver and tasks hold one block at a time.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    found = []
-    for block in range(blocks):
+    names = [f"_{result}_{i}" for i in range(blocks)]
+    for block, name in enumerate(names):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
         shared = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
-        found.append(_looked_up(shared, window)(F.col(text)))
-    names = [f"_{result}_{i}" for i in range(blocks)]
+        documents = documents.withColumn(name, _looked_up(shared, window)(F.col(text)))
+        if block + 1 < blocks:
+            documents = cut_lineage(documents)
+            shared.unpersist()
     matches = F.concat(*(F.col(f"{n}.matches") for n in names))
     n_words, n_hit = F.col(f"{names[0]}.n_words"), _covered(matches)
     share = int(round(1 / min_share))
     return (
-        documents.withColumns(dict(zip(names, found)))
-        .withColumn(result, F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"), matches.alias("matches")))
+        documents.withColumn(result, F.struct(n_words.alias("n_words"), n_hit.alias("n_hit"), matches.alias("matches")))
         .withColumn(
             result,
             F.col(result).withField(
