@@ -19,6 +19,7 @@ tables give empty results.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -81,26 +82,33 @@ def sketches(documents: DataFrame, id_column: str, text: str, shingle_words: int
     return documents.select(F.col(id_column).alias("id"), sketched(F.col(text)).alias("s")).select("id", "s.*")
 
 
-def _clusters(nodes: DataFrame) -> DataFrame:
+def _clusters(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     """Groups of nodes that lists of retained numbers connect: columns node, cluster.
 
-    A number kept by one node only needs no list. Counting the others in front leaves of each
-    node its shared numbers, at most k, the rarest of which make the lists. A node holds a
-    number once, so even one that all nodes hold brings a task no more than 1/k of the rows.
+    ``nodes`` has node, size, sketch. Similar sets have similar sizes, so a number counts for a
+    node only if another one of about its size keeps it. That leaves of each node its shared
+    numbers, at most k, the rarest of which make the lists; neighbours by size are linked there.
+    A node holds a number once, so even one that all nodes hold brings a task no more than 1/k
+    of the rows.
     """
+    reach = math.ceil(1000 * math.log(100 / percent)) + 1
+    scale = F.ceil(1000 * F.log("size"))
     same = Window.partitionBy("number")
-    kept = nodes.select("node", "kept", F.explode("sketch").alias("number"))
-    shared = kept.withColumn("holders", F.count("*").over(same)).where("holders > 1")
-    needed = F.greatest(F.lit(1), F.floor(F.col("kept") * SHARED_PART)).cast("int")
+    up_to = lambda end: F.count("*").over(same.orderBy(scale).rangeBetween(Window.unboundedPreceding, end))
+    kept = nodes.select("node", "size", F.explode("sketch").alias("number"))
+    shared = kept.withColumns({"holders": F.count("*").over(same), "alike": up_to(reach) - up_to(-reach - 1)}).where("alike > 1")
+    needed = F.greatest(F.lit(1), F.floor(F.least("size", F.lit(k)) * SHARED_PART)).cast("int")
     rarest = (
-        shared.groupBy("node", "kept")
+        shared.groupBy("node", "size")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "number"))).alias("shared"))
         .where(F.size("shared") >= needed)
-        .select("node", F.explode(F.slice("shared", 1, F.size("shared") - needed + 1)).alias("s"))
-        .select("node", "s.number")
+        .select("node", "size", F.explode(F.slice("shared", 1, F.size("shared") - needed + 1)).alias("s"))
+        .select("node", scale.alias("scale"), "s.number")
     )
-    edges = rarest.withColumn("first", F.min("node").over(same)).where("node != first").select("node", "first").distinct()
-    return connected_components(edges, "node", "first").withColumnRenamed("component", "cluster")
+    before = F.lag(F.struct("node", "scale")).over(same.orderBy("scale", "node"))
+    edges = rarest.withColumn("before", before).where(F.col("scale") - F.col("before.scale") <= reach)
+    edges = edges.select("node", F.col("before.node").alias("other")).where("node != other").distinct()
+    return connected_components(edges, "node", "other").withColumnRenamed("component", "cluster")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -184,7 +192,7 @@ def near_duplicates(
     again = filled.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     again = _listed(cut_lineage(again.select("digest", F.col("first.row").alias("first"))))
     nodes = filled.join(again, "digest", "left").where("first IS NULL OR first = row")
-    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "sketch", F.size("sketch").alias("kept"))))
+    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "size", "sketch"), percent, k))
     texts = documents.select(F.col(id_column).alias("node"), F.col(text).alias("text"))
     members = texts.join(_listed(clusters), "node").dropDuplicates(["node", "text"])
     links = cut_lineage(_links(members, shingle_words, percent, k))
