@@ -23,7 +23,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.graph import connected_components
@@ -36,6 +36,8 @@ SHARED_PART = 0.57
 BLOCK_DOCUMENTS = 512
 BROADCAST_ROWS = 1_000_000
 HASH_SEED = 42
+# Lists are kept by this part of a number; sets that meet by chance are told apart when compared.
+LIST_BITS = (1 << 48) - 1
 
 
 class _WordHashes(dict):
@@ -82,6 +84,15 @@ def sketches(documents: DataFrame, id_column: str, text: str, shingle_words: int
     return documents.select(F.col(id_column).alias("id"), sketched(F.col(text)).alias("s")).select("id", "s.*")
 
 
+def _scale() -> Column:
+    """A set's size on a scale where similar sets are at most ``_reach`` apart."""
+    return F.ceil(1000 * F.log("size"))
+
+
+def _reach(percent: int) -> int:
+    return math.ceil(1000 * math.log(100 / percent)) + 1
+
+
 def _clusters(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     """Groups of nodes that lists of retained numbers connect: columns node, cluster.
 
@@ -91,15 +102,17 @@ def _clusters(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     A node holds a number once, so even one that all nodes hold brings a task no more than 1/k
     of the rows.
     """
-    reach = math.ceil(1000 * math.log(100 / percent)) + 1
-    scale = F.ceil(1000 * F.log("size"))
+    reach, scale = _reach(percent), _scale()
     same = Window.partitionBy("number")
     up_to = lambda end: F.count("*").over(same.orderBy(scale).rangeBetween(Window.unboundedPreceding, end))
-    kept = nodes.select("node", "size", F.explode("sketch").alias("number"))
+    kept = nodes.select("node", "size", F.explode("sketch").alias("number")).withColumn("number", F.col("number").bitwiseAND(LIST_BITS))
     shared = kept.withColumns({"holders": F.count("*").over(same), "alike": up_to(reach) - up_to(-reach - 1)}).where("alike > 1")
     needed = F.greatest(F.lit(1), F.floor(F.least("size", F.lit(k)) * SHARED_PART)).cast("int")
+    # Dealt out as plain rows, which take half the room of partly collected lists.
     rarest = (
-        shared.groupBy("node", "size")
+        shared.select("node", "size", "holders", "number")
+        .repartition("node")
+        .groupBy("node", "size")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "number"))).alias("shared"))
         .where(F.size("shared") >= needed)
         .select("node", "size", F.explode(F.slice("shared", 1, F.size("shared") - needed + 1)).alias("s"))
@@ -155,14 +168,38 @@ def similar_sets(sets: list[np.ndarray], percent: int, k: int) -> list[tuple[int
     return links
 
 
+def _banded(nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """``clusters`` with each node's band of sizes and, in large clusters, the blocks of every band.
+
+    Similar sets lie in the same or neighbouring bands. A cluster has some 200 bands at most.
+    """
+    band = F.floor(_scale() / _reach(percent)).alias("band")
+    sized = cut_lineage(nodes.select("node", band).join(_listed(clusters), "node"))
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS).alias("blocks")
+    large = (
+        sized.groupBy("cluster", "band")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cluster")
+        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("band", blocks))).alias("blocks"))
+        .where(F.col("total") > BLOCK_DOCUMENTS)
+        .select("cluster", "blocks")
+    )
+    return sized.join(_listed(cut_lineage(large)), "cluster", "left")
+
+
 def _links(members: DataFrame, shingle_words: int, percent: int, k: int) -> DataFrame:
-    """Links (a, b) inside clusters; ``members`` has node, cluster, text."""
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = (
-        members.join(sizes, "cluster")
-        .select("node", "cluster", "text", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("node", "cluster", "text", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    """Links (a, b) inside clusters; ``members`` has node, cluster, band, blocks, text.
+
+    A small cluster is one task's work, and so are each two blocks of a large one whose sizes are near.
+    """
+    band, blocks = F.col("band"), F.col("blocks")
+    place = lambda of_band, number: of_band * (1 << 32) + number
+    near = F.filter(F.array(band - 1, band, band + 1), lambda b: F.map_contains_key(blocks, b))
+    there = F.flatten(F.transform(near, lambda b: F.transform(F.sequence(F.lit(0).cast("long"), blocks[b] - 1), lambda n: place(b, n))))
+    own = F.when(blocks.isNull(), F.lit(0).cast("long")).otherwise(place(band, F.pmod(F.xxhash64("node"), blocks[band])))
+    others = F.when(blocks.isNull(), F.array(F.lit(0).cast("long"))).otherwise(there)
+    met = members.select("node", "cluster", "text", own.alias("own"), F.explode(others).alias("other")).select(
+        "node", "cluster", "text", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -192,7 +229,8 @@ def near_duplicates(
     again = filled.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     again = _listed(cut_lineage(again.select("digest", F.col("first.row").alias("first"))))
     nodes = filled.join(again, "digest", "left").where("first IS NULL OR first = row")
-    clusters = cut_lineage(_clusters(nodes.select(F.col("id").alias("node"), "size", "sketch"), percent, k))
+    nodes = nodes.select(F.col("id").alias("node"), "size", "sketch")
+    clusters = cut_lineage(_banded(nodes, cut_lineage(_clusters(nodes, percent, k)), percent))
     texts = documents.select(F.col(id_column).alias("node"), F.col(text).alias("text"))
     members = texts.join(_listed(clusters), "node").dropDuplicates(["node", "text"])
     links = cut_lineage(_links(members, shingle_words, percent, k))

@@ -61,3 +61,16 @@ def test_repeated_ids_and_empty_tables(spark):
     found = {(r["doc_id"], r["component_id"], r["kept"]) for r in bottom_k.near_duplicates(docs).collect()}
     assert found == {(None, 1, True), (0, 0, True), (1, 1, True)}
     assert bottom_k.near_duplicates(docs.where("false")).collect() == []
+
+
+def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
+    # Made-up texts that grow by a few words each: neighbours are similar, the ends are not.
+    grown = [(i, " ".join(f"w{n}" for n in range(10 + 3 * i))) for i in range(60)]
+    documents = spark.createDataFrame(grown + [(100, "quite another text")], "doc_id long, text string")
+    found = lambda: {r["doc_id"]: r["component_id"] for r in bottom_k.near_duplicates(documents, shingle_words=2).collect()}
+    whole = found()
+    monkeypatch.setattr(bottom_k, "BLOCK_DOCUMENTS", 3)
+    assert found() == whole
+    sizes = [9 + 3 * i for i in range(60)]
+    starts = [0] + [i for i in range(1, 60) if 100 * sizes[i - 1] < 80 * sizes[i]]
+    assert whole == {i: max(s for s in starts if s <= i) for i in range(60)} | {100: 100}
