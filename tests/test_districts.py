@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -143,6 +144,19 @@ def test_no_small_count_follows_and_no_value_is_hidden_in_vain():
             assert any(_follows(values, (small | added) - {cell}, s) for s in small)
 
 
+def test_a_state_of_many_districts_is_protected_in_time():
+    values = np.random.default_rng(7).choice([0, 1, 3, 8, 40], size=(20_000, 6)).astype(float)
+    values = np.vstack([values, values.sum(axis=0)])
+    values = np.hstack([values, values.sum(axis=1, keepdims=True)])
+    small = {(r, c) for r, c in np.argwhere((values > 0) & (values < 5)).tolist()}
+    begun = time.process_time()
+    added = disclosure.protective_cells(values, small)
+    assert time.process_time() - begun < 20
+    hidden = np.zeros(values.shape, bool)
+    hidden[tuple(np.array(sorted(small | added)).T)] = True
+    assert added and not small & set(disclosure.exposed_cells(hidden))
+
+
 def test_suppression_hides_small_counts_only(spark, aliases):
     births = _counts(spark, *[("Kedah", d, "2001", v, 0, e) for d, e, v in [("1", "x", 3.0), ("1", "y", 50.0), ("2", "x", 60.0), ("2", "y", 70.0), ("3", "x", 80.0)]])
     rows = disclosure.disclosure_suppression(births, aliases).collect()
