@@ -1,7 +1,6 @@
 """Data-quality reports, each returned as a DataFrame.
 
-All are single aggregates (partial aggregation before the shuffle) over the
-whole input; none collects rows to the driver.
+All are aggregates over the whole input; none collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcraft import config
 from panelcraft.functions import nan_to_null, normalize_region, year_of_date
-from panelcraft.operators.clean import KEYS
+from panelcraft.operators.clean import KEYS, by_place, raw_groups
 
 
 def coverage_row(panel: DataFrame, name: str, expected: int, warn_below: int = config.COVERAGE_WARN_BELOW) -> DataFrame:
@@ -129,25 +128,25 @@ def conflicting_cells(pop: DataFrame, measure: str = "population") -> DataFrame:
 
     A cell conflicts when it holds two different values, null and NaN being one
     value ('missing'). Min, max and presence flags per cell decide this in one hash
-    aggregate, without a distinct.
+    aggregate, without a distinct. Cells are counted by their raw state and date first, which
+    leaves few labels to clean.
     """
     v = nan_to_null(F.col(measure))
-    per_cell = pop.groupBy(*CELL).agg(
+    per_cell = by_place(pop).groupBy(*CELL).agg(
         F.min(v).alias("lo"),
         F.max(v).alias("hi"),
         F.count_if(v.isNull()).alias("missing"),
         F.count(v).alias("present"),
     )
     conflict = (F.col("lo") < F.col("hi")) | ((F.col("missing") > 0) & (F.col("present") > 0))
-    cells = per_cell.select(
+    counted = raw_groups(per_cell, F.count(F.lit(1)).alias("cells"), F.count_if(conflict).alias("conflicting"), keys=("state", "date"))
+    cells = counted.select(
         normalize_region("state").alias("state"),
         year_of_date("date", month_first=False).alias("year"),
-        conflict.alias("conflicting"),
-    )
-    return cells.groupBy("state", "year").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count_if("conflicting").alias("conflicting"),
+        "cells",
+        "conflicting",
     )
+    return cells.groupBy("state", "year").agg(F.sum("cells").alias("cells"), F.sum("conflicting").alias("conflicting"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
