@@ -99,8 +99,8 @@ def allocation_conservation(sums: DataFrame, allocated: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
     """All rows, distinct rows (every column equal; null equals null, NaN equals NaN)
-    and the repeats. Map-side aggregation collapses copies before the shuffle."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    and the repeats."""
+    groups = by_place(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     counted = groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
