@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcraft import config
 from panelcraft.functions import clean_label, nan_to_null, normalize_category, normalize_region, year_lenient
+from panelcraft.operators.clean import by_place, clean_once
 
 CELL = ("state", "district", "date", "sex", "age", "ethnicity")
 # Summaries of 2 ** 14 registers are off by 0.8 % on average.
@@ -22,24 +23,13 @@ def publication_year(released_at: str = "released_at") -> Column:
 def revision_history(pop: DataFrame) -> DataFrame:
     """Every release of each cell in time order, with its change against the one before.
 
-    Rows meet by cell once; both the releases and their order follow from that shuffle.
+    Rows meet by place and date once; both the releases and their order follow from that shuffle.
     Repeated rows change nothing: of a release's values the greatest counts.
     """
-    releases = (
-        pop.select(
-            normalize_region("state").alias("state"),
-            "district",
-            "date",
-            normalize_category("sex").alias("sex"),
-            clean_label("age").alias("age"),
-            clean_label("ethnicity").alias("ethnicity"),
-            "released_at",
-            nan_to_null(F.col("population")).alias("population"),
-        )
-        .repartition(*CELL)
-        .groupBy(*CELL, "released_at")
-        .agg(F.max("population").alias("population"))
-    )
+    rows = pop.select(*CELL, "released_at", nan_to_null(F.col("population")).alias("population"))
+    for column, cleaned in {"state": normalize_region, "sex": normalize_category, "age": clean_label, "ethnicity": clean_label}.items():
+        rows = clean_once(rows, column, cleaned(column))
+    releases = by_place(rows).groupBy(*CELL, "released_at").agg(F.max("population").alias("population"))
     in_time = Window.partitionBy(*CELL).orderBy("released_at")
     return releases.select(
         *CELL,

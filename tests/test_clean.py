@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions import normalize_region, year_lenient
 from panelcraft.operators import clean, quality
+from panelcraft.plans import revisions
 from panelcraft.streaming import ingest
 
 RELEASE = "state string, district string, date string, sex string, age string, ethnicity string, released_at timestamp, population double, note string"
@@ -21,7 +22,7 @@ def test_labels_cleaned_once_equal_labels_cleaned_per_row(spark, monkeypatch, mo
     assert found.columns == ["state", "date", "year"] and sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))
 
 
-@pytest.mark.parametrize("grouped", [quality.conflicting_cells, lambda df: quality.duplicate_rows(df, "t"), ingest.current_rows])
+@pytest.mark.parametrize("grouped", [quality.conflicting_cells, lambda df: quality.duplicate_rows(df, "t"), revisions.revision_history, ingest.current_rows])
 def test_cells_are_grouped_after_one_move_by_place(spark, grouped):
     rows = spark.createDataFrame([("Kedah", "1", "2001", s, "overall", "overall", None, float(n), None) for n in range(3) for s in ("both", "male")], RELEASE)
     plan = grouped(rows.withColumn("released_at", F.timestamp_seconds(F.col("population"))))._jdf.queryExecution().executedPlan().toString()
