@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcraft import config
 from panelcraft.functions import clean_label, nan_to_null, normalize_category, normalize_region, year_lenient
 from panelcraft.operators.clean import by_place, clean_once
+from panelcraft.session import cut_lineage
 
 CELL = ("state", "district", "date", "sex", "age", "ethnicity")
 # Summaries of 2 ** 14 registers are off by 0.8 % on average.
@@ -68,11 +69,12 @@ def revision_outliers(pop: DataFrame, factor: float = 5.0, least: float = 0.001)
     """Releases that changed a cell far more than is usual for cells of their sex, age and ethnicity.
 
     Usual is the median change in per cent, and the median distance from it the spread; both
-    resist the very mistakes that are looked for.
+    resist the very mistakes that are looked for. Changes are few beside the releases they
+    come from, so they are written once and read for each median.
     """
     series = ("sex", "age", "ethnicity")
     in_time = Window.partitionBy(*CELL).orderBy("released_at")
-    steps = (
+    steps = cut_lineage(
         revision_history(pop)
         .withColumn("previous", F.lag("population").over(in_time))
         .where("change != 0 AND previous != 0")
