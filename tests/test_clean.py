@@ -29,3 +29,11 @@ def test_cells_are_grouped_after_one_move_by_place(spark, grouped):
     moves = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
     assert "district" in moves[-1] and "date" in moves[-1] and "ethnicity" not in moves[-1]
     assert not any("ethnicity" in move for move in moves)
+
+
+def test_a_batch_gets_its_years_from_a_lookup(spark):
+    rows = spark.createDataFrame([("2001", 1.0), ("x", 1.0), ("2002", None)], "date string, population double")
+    good, rejected = ingest.split_population_batch(rows)
+    assert [(r["date"], r["year"]) for r in good.collect()] == [("2001", 2001)]
+    assert {(r["date"], r["reason"]) for r in rejected.collect()} == {("x", "no_year"), ("2002", "no_value")}
+    assert "BroadcastHashJoin" in good._jdf.queryExecution().executedPlan().toString()
