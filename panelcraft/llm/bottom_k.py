@@ -1,9 +1,11 @@
 """Near-duplicates by the similarity of whole texts' word shingles, found through bottom-k sketches.
 
 One hash function gives every shingle a number; a document's sketch keeps its k smallest.
-Similar documents keep mostly the same numbers, so lists of the documents that keep a number
-bring them together. Only a document's rarest numbers need a list: two documents that share
-enough of their sketches also share one of those. All documents that lists connect form a
+Similar documents keep mostly the same numbers, so lists of the documents that keep the same
+two neighbouring numbers bring them together. Unrelated documents often have a common number
+but seldom two in a row, so large corpora do not run together. Only a document's rarest
+neighbours need a list: two documents that share enough of their sketches also share one of
+those. All documents that lists connect form a
 cluster, and links are looked for inside clusters only, block by block: the overlap of two
 sketches bounds what the sketch of their union would estimate and rules most pairs out, the
 others are compared by their full sets.
@@ -33,10 +35,13 @@ SKETCH_SIZE = 128
 # Documents with 80 % similarity share 102 of 128 numbers on average, and fewer than 57 %
 # of them once in ten billion pairs.
 SHARED_PART = 0.57
+# They share 81 of the 127 neighbours on average, and fewer than a quarter as rarely. Sets that
+# are kept whole share more than half of theirs at least, as every difference parts two at most.
+SHARED_NEIGHBOURS = 0.25
 BLOCK_DOCUMENTS = 512
 BROADCAST_ROWS = 1_000_000
 HASH_SEED = 42
-# Lists are kept by this part of a number; sets that meet by chance are told apart when compared.
+# Lists are kept by this part of a hash; sets that meet by chance are told apart when compared.
 LIST_BITS = (1 << 48) - 1
 
 
@@ -96,18 +101,20 @@ def _reach(percent: int) -> int:
 def _clusters(nodes: DataFrame, percent: int, k: int) -> DataFrame:
     """Groups of nodes that lists of retained numbers connect: columns node, cluster.
 
-    ``nodes`` has node, size, sketch. Similar sets have similar sizes, so a number counts for a
-    node only if another one of about its size keeps it. That leaves of each node its shared
-    numbers, at most k, the rarest of which make the lists; neighbours by size are linked there.
-    A node holds a number once, so even one that all nodes hold brings a task no more than 1/k
-    of the rows.
+    ``nodes`` has node, size, sketch. Each two neighbours of a sketch count as one number here.
+    Similar sets have similar sizes, so a number counts for a node only if another one of about
+    its size keeps it. That leaves of each node its shared numbers, fewer than k, the rarest of
+    which make the lists; neighbours by size are linked there. A node holds a number once, so
+    even one that all nodes hold brings a task little more than 1/k of the rows. Sets of one
+    shingle are similar to equal ones only and need no list.
     """
     reach, scale = _reach(percent), _scale()
     same = Window.partitionBy("number")
     up_to = lambda end: F.count("*").over(same.orderBy(scale).rangeBetween(Window.unboundedPreceding, end))
-    kept = nodes.select("node", "size", F.explode("sketch").alias("number")).withColumn("number", F.col("number").bitwiseAND(LIST_BITS))
+    pairs = F.zip_with(F.slice("sketch", 1, F.size("sketch") - 1), F.slice("sketch", 2, F.size("sketch") - 1), lambda a, b: F.xxhash64(a, b).bitwiseAND(LIST_BITS))
+    kept = nodes.where("size > 1").select("node", "size", F.explode(pairs).alias("number"))
     shared = kept.withColumns({"holders": F.count("*").over(same), "alike": up_to(reach) - up_to(-reach - 1)}).where("alike > 1")
-    needed = F.greatest(F.lit(1), F.floor(F.least("size", F.lit(k)) * SHARED_PART)).cast("int")
+    needed = F.greatest(F.lit(1), F.floor(F.least("size", F.lit(k)) * SHARED_NEIGHBOURS)).cast("int")
     # Dealt out as plain rows, which take half the room of partly collected lists.
     rarest = (
         shared.select("node", "size", "holders", "number")

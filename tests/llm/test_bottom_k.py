@@ -74,3 +74,13 @@ def test_large_clusters_are_compared_block_by_block(spark, monkeypatch):
     sizes = [9 + 3 * i for i in range(60)]
     starts = [0] + [i for i in range(1, 60) if 100 * sizes[i - 1] < 80 * sizes[i]]
     assert whole == {i: max(s for s in starts if s <= i) for i in range(60)} | {100: 100}
+
+
+def test_common_numbers_alone_do_not_make_a_cluster(spark):
+    # Every number is kept by several documents, two in a row by hardly any.
+    draw = random.Random(7)
+    rows = [(i, 500, sorted(draw.sample(range(4000), 128))) for i in range(80)]
+    alike = [(100 + i, 500, [10_000 + 3 * n for n in range(128) if n % 9 != i]) for i in range(2)]
+    nodes = spark.createDataFrame(rows + alike, "node long, size long, sketch array<long>")
+    found = {r["node"]: r["cluster"] for r in bottom_k._clusters(nodes, 80, 128).collect()}
+    assert found == {100: 100, 101: 100}
