@@ -1,14 +1,10 @@
 """Language-model scores by mixing predictors, beside a plain word-frequency score.
 
-Words are spelled bit by bit. For every bit, several contexts (the last bytes of the word)
-say how often a one followed them in the distinct words of the training texts. A mixer adds
-these opinions with weights that depend on the bit's position. The weights are corrected
-after every byte and kept from word to word of a text. This gives the chance of words never
-or hardly seen; a word that a text repeats is spelled where it first stands.
-
-The words of a text are predicted by their frequency in several groups of training texts.
-Texts are grouped by their most frequent word, which tells languages and genres apart.
-Groups that predict a text well gain weight from word to word.
+Texts are spelled bit by bit, every word where it stands. For every bit, several contexts (the
+last bytes of the word, and all of it so far) say how often a one followed them in the training
+texts. A mixer adds these opinions with weights that depend on the bit's position. The weights
+are corrected after every byte and kept from word to word of a text, so contexts that predict a
+text well gain weight. The chances of all bits together are the text's.
 
 Texts are lower-cased (A-Z), taken as words with single spaces, and closed by an end mark;
 null texts count as empty. Repeated documents count each time. Without training texts every
@@ -18,7 +14,7 @@ bit costs one bit.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,24 +25,23 @@ from pyspark.sql import functions as F
 
 from panelcraft.session import cut_lineage
 
+#: Stands for all bytes from the start of the word.
+WHOLE = 99
 #: Bytes in each context; none reaches beyond the start of the word.
-ORDERS = (1, 2, 3, 4, 6)
-START_WEIGHTS = (0.1, 0.2, 0.35, 0.25, 0.2)
-GROUPS = 16
+ORDERS = (1, 2, 4, WHOLE)
+START_WEIGHTS = (0.0, 0.05, 0.3, 0.65)
 STRETCH = 16.0
-RATE = 0.02
-#: Taken off a word's count in a group, for words the group has not seen.
-DISCOUNT = 0.75
+RATE = 0.005
 END = b"\n"
-PAD = b"\n" * max(ORDERS)
+PAD = b"\n" * 8
 LANES = 1024
+#: Log odds of a bit stay within this, so that a surprise has a price.
+SUREST = np.float32(10)
 #: Texts scored at a time, which bounds a task's memory.
-TEXTS = 2048
+TEXTS = 8192
 MAX_HELD_WORDS = 500_000
 #: Words whose counts every task holds; those of all others are joined to the texts.
 MAX_SHARED_WORDS = 200_000
-#: From this count on a word's frequency says all, and it need not be spelled.
-WELL_KNOWN = 50
 #: For a byte that shares its first bits with a known one: those opinions hold, the next is reversed, the rest are open.
 SHARED_BITS = np.array([[1] * k + [-1] * (k < 8) + [0] * (7 - k) for k in range(9)] + [[0] * 8], np.int8)
 BITS_SHARED = np.array([8 - n.bit_length() for n in range(256)] + [9])
@@ -66,6 +61,14 @@ def _codes(words: list[bytes], order: int) -> np.ndarray:
     """For each byte of the words and the space after each: its context and itself, as one number."""
     data = np.frombuffer(PAD + b" ".join([*words, b""]), np.uint8).astype(np.int64)
     width = len(data) - len(PAD)
+    if order == WHOLE:
+        size = np.array([len(w) + 1 for w in words], np.int64)
+        begins = np.cumsum(size) - size
+        factors = np.cumprod(np.full(size.max(initial=0), 0x9E3779B97F4A7C15, np.uint64))
+        parts = (data[len(PAD) :].astype(np.uint64) + np.uint64(1)) * factors[np.arange(width) - np.repeat(begins, size)]
+        before = np.cumsum(parts) - parts
+        before = (before - np.repeat(before[begins], size)) * np.uint64(0xBF58476D1CE4E5B9)
+        return (before >> np.uint64(9)).astype(np.int64) << 8 | data[len(PAD) :]
     code = np.zeros(width, np.int64)
     for back in range(order, 0, -1):
         byte = data[len(PAD) - back :][:width]
@@ -73,45 +76,33 @@ def _codes(words: list[bytes], order: int) -> np.ndarray:
     return code << 8 | data[len(PAD) :]
 
 
-def _group(words: list[bytes]) -> int:
-    """Group of a text: its most frequent word, the first in order if several are."""
-    counts = Counter(words)
-    most = max(counts.values())
-    return int(_keys([min(w for w, n in counts.items() if n == most)])[0]) % GROUPS
-
-
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word counts per group of one task's training texts."""
-    counters: list[Counter[bytes]] = [Counter() for _ in range(GROUPS)]
-
-    def counted() -> Iterator[pd.DataFrame]:
-        for group, counter in enumerate(counters):
-            if counter:
-                yield pd.DataFrame({"kind": group, "key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
-            counter.clear()
-
+    """Word counts of one task's training texts."""
+    counter: Counter[bytes] = Counter()
     for batch in batches:
         for text in batch["text"]:
-            words = [*_words(text), END]
-            counters[_group(words)].update(words)
-        if sum(map(len, counters)) >= MAX_HELD_WORDS:
-            yield from counted()
-    yield from counted()
+            counter.update(_words(text))
+            counter[END] += 1
+        if len(counter) >= MAX_HELD_WORDS:
+            yield pd.DataFrame({"key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
+            counter.clear()
+    if counter:
+        yield pd.DataFrame({"key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
 
 
 def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each byte follows each context in the given words."""
+    """How often each byte follows each context in the given words, each taken n times."""
     for batch in batches:
+        times = np.repeat(batch["n"].to_numpy(), batch["word"].map(len) + 1)
         for order in ORDERS:
-            codes, n = np.unique(_codes(batch["word"].tolist(), order), return_counts=True)
-            yield pd.DataFrame({"bytes": order, "code": codes, "n": n})
+            codes, at = np.unique(_codes(batch["word"].tolist(), order), return_inverse=True)
+            yield pd.DataFrame({"bytes": order, "code": codes, "n": np.bincount(at, times).astype(np.int64)})
 
 
 def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Every word of ``documents``: key, word, its count n, and its count in each group (g0 and up)."""
-    rows = documents.select(F.col(text).alias("text")).mapInPandas(_count_words, "kind int, key long, word binary, n long")
-    in_group = [F.sum(F.when(F.col("kind") == g, F.col("n")).otherwise(0)).alias(f"g{g}") for g in range(GROUPS)]
-    return cut_lineage(rows.groupBy("key", "word").agg(F.sum("n").alias("n"), *in_group))
+    """Every word of ``documents``: key, word and its count n."""
+    rows = documents.select(F.col(text).alias("text")).mapInPandas(_count_words, "key long, word binary, n long")
+    return cut_lineage(rows.groupBy("key", "word").agg(F.sum("n").alias("n")))
 
 
 def _opinions(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,29 +143,39 @@ def spell(tables: list[tuple[np.ndarray, np.ndarray]], words: list[bytes], texts
 
     ``texts`` has the places of their words in ``words``. Many texts are spelled at a time.
     """
-    said = np.stack([_said(t, _codes(words, k)) for t, k in zip(tables, ORDERS)], 1)
+    said = np.stack([_said(t, _codes(words, k)) for t, k in zip(tables, ORDERS)])
+    for shorter, longer in zip(said, said[1:]):
+        np.copyto(longer, shorter, where=longer == 0)  # a context that knows nothing repeats the shorter one
+    said = said.view(np.int64)[..., 0]  # the eight bits of a byte, moved as one
     size = np.array([len(w) + 1 for w in words], np.int64)
-    own = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
-    ends = np.cumsum(size[own])
-    if not len(own):
-        return np.zeros(0)
-    place = np.repeat((np.cumsum(size) - size)[own] - (ends - size[own]), size[own]) + np.arange(ends[-1])
-    stop = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
-    start, length = stop[:-1], np.diff(stop)
-    odds = np.zeros((len(place), 8), np.float32)
+    begins = np.cumsum(size) - size
+    length = np.array([size[t].sum() for t in texts], np.int64)
     order = np.argsort(-length, kind="stable")
+    first = np.cumsum([0, *map(len, texts)])
+    out = np.zeros(first[-1])
     for i in range(0, len(order), LANES):
-        begin, left = start[order[i : i + LANES]], length[order[i : i + LANES]]
-        weights = np.empty((len(begin), len(ORDERS), 8), np.float32)
-        weights[:] = np.array(START_WEIGHTS, np.float32)[:, None] / STRETCH
+        lanes = order[i : i + LANES]
+        left = length[lanes]
+        own = np.concatenate([texts[t] for t in lanes])
+        ends = np.cumsum(size[own])
+        place = (np.repeat(begins[own] - (ends - size[own]), size[own]) + np.arange(ends[-1])).astype(np.int32)
+        start = np.cumsum(left) - left
+        chance = np.empty(len(place), np.float32)
+        weights = np.repeat(np.array(START_WEIGHTS, np.float32)[:, None] / STRETCH, 8 * len(lanes), 1).astype(np.float32)
         live = np.searchsorted(-left, -np.arange(left[0]), side="left")
         for at, now in enumerate(live.tolist()):
-            here = begin[:now] + at
-            s, w = said[place[here]].astype(np.float32), weights[:now]
-            odds[here] = right = np.einsum("nkb,nkb->nb", s, w)
-            s *= (np.float32(RATE / STRETCH**2) / (1 + np.exp(np.minimum(right, 80))))[:, None]
+            here = start[:now] + at
+            s, w = said.take(place[here], 1).view(np.int8).astype(np.float32), weights[:, : 8 * now]
+            right = np.exp(np.minimum(np.maximum(np.einsum("kn,kn->n", s, w), -SUREST), SUREST))
+            miss = 1 / (1 + right)
+            right *= miss
+            chance[here] = np.multiply.reduce(right.reshape(now, 8).T.copy())
+            miss *= np.float32(RATE / STRETCH**2)
+            s *= miss
             w += s
-    return -np.add.reduceat(np.log1p(np.exp(-np.clip(odds, -80, 80))).sum(1, dtype=np.float64), ends - size[own])
+        to = np.concatenate([np.arange(first[t], first[t + 1]) for t in lanes])
+        out[to] = np.add.reduceat(np.log(chance), ends - size[own], dtype=np.float64)
+    return out
 
 
 def _at_most(words: DataFrame, limit: int) -> int:
@@ -188,26 +189,19 @@ def _at_most(words: DataFrame, limit: int) -> int:
 
 def _model(words: DataFrame) -> dict:
     """What every task needs to score texts. The contexts grow with the distinct training words."""
-    names = [f"g{g}" for g in range(GROUPS)]
-    sums = [F.coalesce(F.sum(g), F.lit(0)) for g in names] + [F.count_if(F.col(g) > 0) for g in names]
-    total, distinct, once, *of_groups = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), *sums).first()
-    sizes, kinds = np.array(of_groups[:GROUPS], float), np.array(of_groups[GROUPS:], float)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = _at_most(words, MAX_SHARED_WORDS)
-    shared = words.where(F.col("n") >= least).select("key", "n", *(F.col(g).cast("float").alias(g) for g in names)).toArrow()
+    shared = words.where(F.col("n") >= least).select("key", "n").toArrow()
     order = np.argsort(shared["key"].to_numpy())
-    contexts = words.select("word").mapInPandas(_count_contexts, "bytes int, code long, n long").groupBy("bytes", "code").agg(F.sum("n").alias("n")).toArrow()
+    found = words.select("word", "n").mapInPandas(_count_contexts, "bytes int, code long, n long")
+    contexts = found.groupBy("bytes", "code").agg(F.sum("n").alias("n")).toArrow()
     of, codes, times = (contexts[c].to_numpy() for c in ("bytes", "code", "n"))
     return {
         "total": total,
         "distinct": distinct,
-        "unseen": min(0.5, max(once, 1) / max(total, 2)),  # as often as words were seen only once
         "least": least,
         "keys": shared["key"].to_numpy()[order],
         "counts": shared["n"].to_numpy()[order],
-        "in_group": np.stack([shared[g].to_numpy()[order] for g in names], 1),
-        "sizes": np.maximum(sizes, 1),
-        "open": np.where(sizes > 0, DISCOUNT * kinds / np.maximum(sizes, 1), 1.0),
-        "groups": (sizes + 1) / (total + GROUPS),
         "tables": [_opinions(codes[of == k], times[of == k]) for k in ORDERS],
     }
 
@@ -216,12 +210,12 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     """Scores of every document from models of the rows where ``training`` holds.
 
     Columns: the id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities)
-    and bits_per_byte. Tasks hold the counts of the most frequent words; the counts of all
-    others meet the texts' words in a join and enter every score alike.
+    and bits_per_byte. Tasks hold the counts of the most frequent words for the base score; those
+    of all others meet the texts' words in a join.
     """
     words = count_words(documents.where(training), text)
     built = _model(words)
-    total, distinct, unseen = built["total"], built["distinct"], built["unseen"]
+    total, distinct = built["total"], built["distinct"]
     model = documents.sparkSession.sparkContext.broadcast(built)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,45 +224,26 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
                 yield _scored(batch.slice(at, TEXTS), model.value)
 
     schema = (
-        f"id {documents.schema[id_column].dataType.simpleString()}, row long, n_tokens long, n_known long, logs double, by_group array<double>,"
-        " bytes long, rare array<struct<key:long,times:long,spelled:double>>"
+        f"id {documents.schema[id_column].dataType.simpleString()}, row long, n_tokens long, n_known long, logs double, score double,"
+        " bytes long, rare array<struct<key:long,times:long>>"
     )
     rows = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"))
     scored = cut_lineage(rows.mapInArrow(score, schema))
-    new = F.col("spelled") + math.log(unseen)
-
-    def chance(g: int) -> Column:
-        seen = F.col("n") * float(built["open"][g] / max(1, total)) + F.greatest(F.col(f"g{g}") - DISCOUNT, F.lit(0.0)) / float(built["sizes"][g])
-        return F.when(F.col("n").isNull(), new).otherwise(F.log(F.exp(new) + seen * (1 - unseen)))
-
     rare = (
         scored.select("row", F.inline("rare"))
-        .join(words.where(F.col("n") < built["least"]).drop("word"), "key", "left")
+        .join(words.where(F.col("n") < built["least"]).select("key", "n"), "key")
         .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"),
-            *(F.sum(F.col("times") * chance(g)).alias(f"c{g}") for g in range(GROUPS)),
-        )
+        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
     nothing = lambda name: F.coalesce(F.col(name), F.lit(0))
-    # The sum over groups is what weights that follow each group's success word by word give.
-    by_group = F.array(*(F.col("by_group")[g] + nothing(f"c{g}") for g in range(GROUPS)))
-    best = F.array_max("by_group")
-    likely = best + F.log(F.aggregate("by_group", F.lit(0.0), lambda a, x: a + F.exp(x - best)))
-    return (
-        scored.join(rare, "row", "left")
-        .withColumn("by_group", by_group)
-        .withColumn("score", likely / math.log(10))
-        .select(
-            F.col("id").alias(id_column),
-            "n_tokens",
-            (F.col("n_known") + nothing("rare_known")).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("logs") + nothing("rare_logs") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-            "score",
-            (-F.col("score") / math.log10(2) / F.col("bytes")).alias("bits_per_byte"),
-        )
+    return scored.join(rare, "row", "left").select(
+        F.col("id").alias(id_column),
+        "n_tokens",
+        (F.col("n_known") + nothing("rare_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") + nothing("rare_logs") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+        "score",
+        (-F.col("score") / math.log10(2) / F.col("bytes")).alias("bits_per_byte"),
     )
 
 
@@ -281,47 +256,33 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _scored(batch: pa.RecordBatch, model: dict) -> pa.RecordBatch:
-    texts = [[*_words(t), END] for t in batch["text"].to_pylist()]
-    number = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    texts, length = [], []
+    for text in batch["text"].to_pylist():
+        words = [*_words(text), END]
+        texts.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+        length.append(sum(map(len, words)) + len(words) - 1)
     distinct = list(number)
     hashes = _keys(distinct)
     at, found = _look_up(model["keys"], hashes)
-    counts = np.zeros(len(distinct))
-    counts[found] = model["counts"][at[found]]
-    seen = np.zeros((len(distinct), GROUPS))
-    if found.any():
-        in_group = np.maximum(model["in_group"][at[found]] - DISCOUNT, 0) / model["sizes"]
-        seen[found] = (1 - model["unseen"]) * (in_group + counts[found, None] / max(1, model["total"]) * model["open"])
-
-    is_rare = counts < WELL_KNOWN
-    rare_words = np.flatnonzero(is_rare)
-    rare_number = np.cumsum(is_rare) - 1
-    own = [np.fromiter(Counter(map(number.__getitem__, t)).items(), np.dtype((np.int64, 2)), -1) for t in texts]
-    rare = [o[is_rare[o[:, 0]]] for o in own]
-    spelled = spell(model["tables"], [distinct[i] for i in rare_words], [rare_number[r[:, 0]] for r in rare])
-
-    complete, new = model["least"] == 1, math.log(model["unseen"])
-    with np.errstate(divide="ignore"):
-        known = np.log(seen)
-    n_known, logs, by_group, joined, word_logs, until = [], [], [], [], np.log10(counts + 1.0), 0
-    for o, r in zip(own, rare):
-        said = spelled[until : until + len(r)]
-        until += len(r)
-        n_known.append(int(o[found[o[:, 0]], 1].sum()))
-        logs.append(float(word_logs[o[:, 0]] @ o[:, 1]))
-        here = np.ones(len(r), bool) if complete else found[r[:, 0]]
-        often = o[~is_rare[o[:, 0]]]
-        mixed = np.logaddexp(known[r[here, 0]], new + said[here, None])
-        by_group.append(often[:, 1] @ known[often[:, 0]] + r[here, 1] @ mixed + np.log(model["groups"]))
-        joined.append([{"key": k, "times": n, "spelled": s} for k, n, s in zip(hashes[r[~here, 0]].tolist(), r[~here, 1].tolist(), said[~here].tolist())])
+    logs = np.zeros(len(distinct))
+    logs[found] = np.log10(model["counts"][at[found]] + 1.0)
+    first = np.cumsum([0, *map(len, texts)])[:-1]
+    spelled = spell(model["tables"], distinct, texts)
+    complete = model["least"] == 1
+    joined = []
+    for own in texts:
+        keys, times = np.unique(hashes[own[~found[own]]], return_counts=True) if not complete else ((), ())
+        joined.append([{"key": int(k), "times": int(n)} for k, n in zip(keys, times)])
     columns = {
         "id": batch["id"],
         "row": batch["row"],
         "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
-        "n_known": pa.array(n_known, pa.int64()),
-        "logs": pa.array(logs, pa.float64()),
-        "by_group": pa.array(by_group, pa.list_(pa.float64())),
-        "bytes": pa.array([sum(map(len, t)) + len(t) - 1 for t in texts], pa.int64()),
-        "rare": pa.array(joined, pa.list_(pa.struct({"key": pa.int64(), "times": pa.int64(), "spelled": pa.float64()}))),
+        "n_known": pa.array([int(found[t].sum()) for t in texts], pa.int64()),
+        "logs": pa.array([float(logs[t].sum()) for t in texts], pa.float64()),
+        "score": pa.array(np.add.reduceat(spelled, first) / math.log(10) if texts else [], pa.float64()),
+        "bytes": pa.array(length, pa.int64()),
+        "rare": pa.array(joined, pa.list_(pa.struct({"key": pa.int64(), "times": pa.int64()}))),
     }
     return pa.RecordBatch.from_pydict(columns)

@@ -191,6 +191,18 @@ def test_spelling_learns_from_word_to_word():
     assert after > first
 
 
+def test_every_word_of_a_text_is_spelled_where_it_stands(spark):
+    # Made-up texts of one frequent word: each repeat is predicted with the weights learned so far.
+    documents = spark.createDataFrame([(i, "word " * (i + 1)) for i in range(60)], "doc_id long, text string")
+    rows = mixing.score_texts(documents, F.lit(True)).orderBy("doc_id").collect()
+    model = mixing._model(mixing.count_words(documents))
+    words = [b"word", mixing.END]
+    for n in (1, 2, 60):
+        spelled = mixing.spell(model["tables"], words, [np.array([0] * n + [1])])
+        assert math.isclose(rows[n - 1]["score"], spelled.sum() / math.log(10), rel_tol=1e-6)
+        assert len(set(spelled[:n])) == n
+
+
 PAGE = """<html><head><title>t</title></head><body><div id="cookie-notice">We use cookies</div><header>Site {i}</header>
 <ul class="menu"><li>Home</ul><{tag} class="{name}"><h1>Title {i} &amp; more</h1><p>One <b>t</b>wo<br>three {i}<form>send</form>
 <div class="ad-slot">buy</div><ul><li>a<li>b</ul><p>1 < 2</p><div class="comments"><p>nice!</p></div></{tag}><aside>side</aside>
