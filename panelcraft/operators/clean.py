@@ -30,6 +30,9 @@ KEYS = ("state", "year", "sex")
 RAW_KEYS = ("state", "date", "sex")
 # Different texts of one column that are cleaned apart from their rows.
 MOST_TEXTS = 100_000
+# Rows that ``in_even_tasks`` aims at per task, and the most tasks it makes.
+ROWS_PER_TASK = 250_000
+MOST_TASKS = 200
 
 
 def clean_cube(
@@ -90,6 +93,16 @@ def by_place(rows: DataFrame) -> DataFrame:
     return rows.repartition(*(c for c in ("state", "district", "date", "year") if c in rows.columns))
 
 
+def in_even_tasks(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """``rows``, about ``count`` of them, with those equal in ``columns`` in one task, to be grouped there.
+
+    The number of tasks follows the number of rows, so a task's memory hardly grows with the
+    table. It ends at ``MOST_TASKS``, as Spark moves rows to so many tasks without holding or
+    sorting them first.
+    """
+    return rows.repartition(min(MOST_TASKS, count // ROWS_PER_TASK + 1), *columns)
+
+
 def clean_once(rows: DataFrame, column: str, cleaned: Column, name: str | None = None) -> DataFrame:
     """``rows`` with ``cleaned``, made from ``column``, in its place or as a new column ``name``.
 

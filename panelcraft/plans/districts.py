@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from panelcraft import config
 from panelcraft.config import LabelRules
-from panelcraft.functions import category_by, clean_label, nan_to_null, rate_guarded, year_lenient, year_of_date
-from panelcraft.plans.federation import PERSONS_PER_UNIT, latest_values, preferred_state
+from panelcraft.functions import category_by, clean_label, nan_to_null, rate_guarded, region_by, year_lenient, year_of_date
+from panelcraft.operators.clean import clean_once, in_even_tasks
+from panelcraft.plans.federation import PERSONS_PER_UNIT, latest_of_dealt, latest_values, preferred_state, without_aliases
 
 PLACE = ("state", "district")
 AGE_GROUPS = ("0-4", "5-14", "15-24", "25-34", "35-44", "45-54", "55-64", "65-74", "75-84", "85+")
@@ -30,16 +31,24 @@ def current_cells(
     others only 'overall' rows count. ``more`` names further columns of the cell.
     """
     breakdowns = [c for c in ("age", "ethnicity") if c in cube.columns]
+    kept = [c for c in breakdowns if c in detail]
     rows = cube
     for column in breakdowns:
-        if column in detail:
-            rows = rows.withColumn(column, clean_label(column))
-        else:
+        if column not in detail:
             rows = rows.where(clean_label(column) == config.TOTAL_AGE_LABEL)
-    rows = rows.withColumns({"year": year_of_date("date", month_first=False), "sex": category_by(rules, "sex")})
-    rows = preferred_state(rows.where("year IS NOT NULL"), aliases, rules)
-    cell = ("state", "district", "date", "year", "sex", *(c for c in breakdowns if c in detail), *more)
-    return latest_values(rows.select(*cell, "released_at", F.col(value).cast("double").alias("value")), *cell)
+    cell = ("state", "district", "date", "year", "sex", *kept, *more)
+    year, sex = year_of_date("date", month_first=False), category_by(rules, "sex")
+    figure = F.col(value).cast("double").alias("value")
+    if not kept:
+        rows = preferred_state(rows.withColumns({"year": year, "sex": sex}).where("year IS NOT NULL"), aliases, rules)
+        return latest_values(rows.select(*cell, "released_at", figure), *cell)
+    # With details most rows stay: their few different texts are cleaned once, and all later groups form where the rows meet.
+    rows = clean_once(clean_once(rows, "date", year, "year"), "sex", sex)
+    for column in kept:
+        rows = clean_once(rows, column, clean_label(column))
+    rows = without_aliases(clean_once(rows, "state", region_by(rules, "state")), aliases).where("year IS NOT NULL")
+    dealt = in_even_tasks(rows.select(*cell, "released_at", figure), cube.count(), *PLACE, "year")
+    return latest_of_dealt(dealt, *cell)
 
 
 def _per_year(cells: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -30,8 +30,12 @@ class PanelSettings:
 
 def preferred_state(rows: DataFrame, aliases: DataFrame, rules: LabelRules) -> DataFrame:
     """``rows`` with cleaned state names, aliases replaced by the preferred name."""
+    return without_aliases(rows.withColumn("state", region_by(rules, "state")), aliases)
+
+
+def without_aliases(cleaned: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``cleaned`` with aliases of its clean state names replaced by the preferred name."""
     names = aliases.select(F.col("alias").alias("state"), F.col("state").alias("_preferred"))
-    cleaned = rows.withColumn("state", region_by(rules, "state"))
     return cleaned.join(names, "state", "left").withColumn("state", F.coalesce("_preferred", "state")).drop("_preferred")
 
 
@@ -44,6 +48,16 @@ def latest_values(rows: DataFrame, *cell: str) -> DataFrame:
     return rows.groupBy(*cell).agg(F.max(release)["value"].alias("value"))
 
 
+def latest_of_dealt(rows: DataFrame, *cell: str) -> DataFrame:
+    """``latest_values`` of rows that already are in one task per cell.
+
+    Its two steps keep plain numbers per group, so no rows are sorted.
+    """
+    releases = rows.groupBy(*cell, "released_at").agg(F.max(nan_to_null(F.col("value"))).alias("value"))
+    order = F.coalesce(F.unix_micros("released_at"), F.lit(-(2**63)))
+    return releases.groupBy(*cell).agg(F.max_by("value", order).alias("value"))
+
+
 def _overall(column: str) -> Column:
     return clean_label(column) == config.TOTAL_AGE_LABEL
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from panelcraft.plans.districts import current_cells
 TABLE = ("state", "district", "year")
 TOLERANCE = 0.00001
 MAX_ROUNDS = 20_000
+SEXES = (config.MALE, config.FEMALE, config.BOTH)
 _TOTAL = config.TOTAL_AGE_LABEL
 
 
@@ -38,30 +41,72 @@ def fit(start: np.ndarray, totals: list[np.ndarray], tolerance: float = TOLERANC
     return cells if worst <= tolerance else None
 
 
-def rake_table(values: dict[tuple[str, str, str], float], ages: list[str], ethnicities: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
+def rake(published: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     """Start values, adjusted values and whether the totals are met, for one table.
 
-    ``values`` holds published cells and totals by (sex, age, ethnicity); absent ones are missing.
+    ``published`` has the figures by sex, age and ethnicity, NaN where missing. The last place
+    along each dimension is that of its total.
     """
-    labels = [[config.MALE, config.FEMALE], ages, ethnicities]
-    whole = (config.BOTH, _TOTAL, _TOTAL)
-    start = np.array([[[values.get((s, a, e), np.nan) for e in ethnicities] for a in ages] for s in labels[0]]).reshape(2, len(ages), len(ethnicities))
+    start = published[:-1, :-1, :-1].copy()
     known = np.nan_to_num(start)
-    grand = values.get(whole, known.sum())
+    grand = known.sum() if np.isnan(published[-1, -1, -1]) else published[-1, -1, -1]
     totals = []
-    for d, names in enumerate(labels):
-        sums = known.sum(axis=tuple(a for a in range(3) if a != d))
-        key = lambda name: tuple(name if i == d else whole[i] for i in range(3))
-        total = np.array([values.get(key(name), own) for name, own in zip(names, sums)])
-        totals.append(total * (grand / total.sum()) if total.sum() else total)
-    expected = np.einsum("i,j,k->ijk", *totals) / grand**2 if grand else np.zeros(start.shape)
-    start = np.where(np.isnan(start), expected, start)
+    for d, given in enumerate((published[:-1, -1, -1], published[-1, :-1, -1], published[-1, -1, :-1])):
+        total = np.where(np.isnan(given), known.sum(axis=tuple(a for a in range(3) if a != d)), given)
+        whole = total.sum()
+        totals.append(total * (grand / whole) if whole else total)
+    if np.isnan(start).any():
+        expected = totals[0][:, None, None] * totals[1][:, None] * totals[2] / grand**2 if grand else np.zeros(start.shape)
+        start = np.where(np.isnan(start), expected, start)
     if not grand:
         return start, np.zeros(start.shape), True
     fitted = None if any(abs(t.sum() - grand) > TOLERANCE for t in totals) else fit(start, totals)
     return start, start if fitted is None else fitted, fitted is not None
 
 
+def rake_table(values: dict[tuple[str, str, str], float], ages: list[str], ethnicities: list[str]) -> tuple[np.ndarray, np.ndarray, bool]:
+    """``rake`` for published cells and totals by (sex, age, ethnicity); absent ones are missing."""
+    labels = (SEXES, [*ages, _TOTAL], [*ethnicities, _TOTAL])
+    return rake(np.array([[[values.get((s, a, e), np.nan) for e in labels[2]] for a in labels[1]] for s in labels[0]], float))
+
+
+def _numbered(labels: pa.Array, last: str, first: tuple[str, ...] = ()) -> tuple[np.ndarray, pa.Array]:
+    """Each label's number in sorted order after those in ``first``, with ``last`` at the end, and the labels by number."""
+    coded = labels.dictionary_encode()
+    own = coded.dictionary.to_pylist()
+    names = [*first, *sorted({*own} - {*first, last}), last]
+    place = {name: i for i, name in enumerate(names)}
+    return np.array([place[name] for name in own], np.int64)[coded.indices.to_numpy()], pa.array(names, pa.string())
+
+
+def _rake_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All cells of each table, raked. The tables of a batch share one numbering of their labels."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = batch["cells"]
+        ends = np.cumsum(cells.value_lengths().to_numpy())
+        sex, age, ethnicity, value = cells.flatten().flatten()
+        sexes, sex_names = _numbered(sex, SEXES[-1], SEXES[:-1])
+        ages, age_names = _numbered(age, _TOTAL)
+        groups, group_names = _numbered(ethnicity, _TOTAL)
+        values = value.to_numpy(zero_copy_only=False)
+        found = []
+        for low, high in zip([0, *ends[:-1]], ends):
+            a, g = ages[low:high], groups[low:high]
+            own = [np.flatnonzero(np.bincount(codes, minlength=len(names))[:-1]) for codes, names in ((a, age_names), (g, group_names))]
+            published = np.full((len(SEXES), len(own[0]) + 1, len(own[1]) + 1), np.nan)
+            published[sexes[low:high], np.searchsorted(own[0], a), np.searchsorted(own[1], g)] = values[low:high]
+            start, fitted, met = rake(published)
+            places = np.indices(start.shape).reshape(3, -1)
+            found.append((places[0], own[0][places[1]], own[1][places[2]], start.ravel(), fitted.ravel(), np.full(start.size, met)))
+        table = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        s, a, g, start, fitted, met = map(np.concatenate, zip(*found))
+        labels = {"sex": sex_names.take(pa.array(s)), "age": age_names.take(pa.array(a)), "ethnicity": group_names.take(pa.array(g))}
+        place = {c: batch[c].take(pa.array(table)) for c in TABLE}
+        yield pa.RecordBatch.from_pydict(place | labels | {"start": start, "population": fitted, "met": met})
+
+
 def cell_raking(pop: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every cell of a district and year by sex, age and ethnicity: its ``start`` and the
     ``population`` that meets the published totals, or ``met`` false where nothing can.
@@ -71,25 +116,11 @@ def cell_raking(pop: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     known = pop.where("state IS NOT NULL AND district IS NOT NULL")
     cells = current_cells(known, "population", aliases, detail=("age", "ethnicity"))
-    cells = cells.where(F.col("sex").isin(config.MALE, config.FEMALE, config.BOTH) & F.col("age").isNotNull() & F.col("ethnicity").isNotNull())
+    cells = cells.where(F.col("sex").isin(*SEXES) & F.col("age").isNotNull() & F.col("ethnicity").isNotNull())
     yearly = cells.groupBy(*TABLE, "sex", "age", "ethnicity").agg(F.sum("value").alias("value"))
     tables = yearly.groupBy(*TABLE).agg(F.collect_list(F.struct("sex", "age", "ethnicity", "value")).alias("cells"))
-    row = "struct<sex: string, age: string, ethnicity: string, start: double, population: double, met: boolean>"
-
-    @F.pandas_udf(f"array<{row}>")
-    def raked(tables: pd.Series) -> pd.Series:
-        out = []
-        for cells in tables:
-            ages = sorted({c["age"] for c in cells} - {_TOTAL})
-            ethnicities = sorted({c["ethnicity"] for c in cells} - {_TOTAL})
-            values = {(c["sex"], c["age"], c["ethnicity"]): c["value"] for c in cells if c["value"] is not None}
-            start, fitted, met = rake_table(values, ages, ethnicities)
-            keys = [(s, a, e) for s in (config.MALE, config.FEMALE) for a in ages for e in ethnicities]
-            rows = zip(keys, start.ravel().tolist(), fitted.ravel().tolist())
-            out.append([{"sex": s, "age": a, "ethnicity": e, "start": x, "population": y, "met": met} for (s, a, e), x, y in rows])
-        return pd.Series(out)
-
-    return tables.select(*TABLE, F.inline(raked("cells")))
+    columns = "state string, district string, year int, sex string, age string, ethnicity string, start double, population double, met boolean"
+    return tables.mapInArrow(_rake_tables, columns)
 
 
 def unmet_tables(raked: DataFrame) -> DataFrame:

@@ -118,6 +118,15 @@ def test_raking_job_returns_every_cell(spark, aliases):
     assert raking.unmet_tables(found).count() == 0
 
 
+def test_raking_takes_the_latest_release_without_sorting_all_rows(spark, aliases):
+    rows = [("Pinang", "1", "2001", s, v, day, "0-4", " X") for s in ("male", "Female ") for v, day in ((9.0, 0), (2.0, 1), (3.0, 1))]
+    rows += [("Penang", "1", "2001", "male", 5.0, 0, "5+", "x"), ("Penang", "1", "2001", "male", None, 1, "5+", "x")]
+    found = raking.cell_raking(_pop(spark, *rows), aliases)
+    cells = {(r["state"], r["sex"], r["age"], r["ethnicity"]): r["start"] for r in found.collect()}
+    assert cells["Penang", "Male", "0-4", "x"] == cells["Penang", "Female", "0-4", "x"] == 3 and cells["Penang", "Male", "5+", "x"] == 0
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
+
+
 def _follows(values, hidden, cell):
     """Whether the sums of rows and columns fix a hidden cell, by linear algebra."""
     hidden = sorted(hidden)
