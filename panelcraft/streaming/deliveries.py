@@ -15,7 +15,9 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from panelcraft import config
 from panelcraft.config import LabelRules
-from panelcraft.plans.federation import preferred_state
+from panelcraft.functions import region_by
+from panelcraft.operators.clean import clean_once, in_even_tasks
+from panelcraft.plans.federation import without_aliases
 from panelcraft.streaming import batches
 
 KINDS = ("population", "birth", "death")
@@ -31,7 +33,10 @@ def count_arrivals(streams: dict[str, DataFrame], table: str, checkpoint: str) -
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in KINDS]
-        batches.write_batch(batch.groupBy("state", "district", "released_at").agg(*counts), table, batch_id)
+        key = ("state", "district", "released_at")
+        # Counting where the rows lie would hold most times of release in every task.
+        rows = in_even_tasks(batch, batch.count(), *key)
+        batches.write_batch(rows.groupBy(*key).agg(*counts), table, batch_id)
 
     batches.run_until_caught_up(reduce(DataFrame.union, tagged).writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -44,8 +49,9 @@ def deliveries(
     counts = [f"{kind}_rows" for kind in KINDS]
     add_up = [F.sum(c).alias(c) for c in counts]
     place = ("state", "district")
-    arrived = batches.read_batches(spark, table, ARRIVALS).groupBy(*place, "released_at").agg(*add_up)
-    times = preferred_state(arrived, aliases, rules).groupBy(*place, "released_at").agg(*add_up)
+    arrived = batches.read_batches(spark, table, ARRIVALS)
+    named = without_aliases(clean_once(arrived, "state", region_by(rules, "state")), aliases)
+    times = in_even_tasks(named, arrived.count(), *place).groupBy(*place, "released_at").agg(*add_up)
     in_time = Window.partitionBy(*place).orderBy("released_at")
     waited = F.unix_micros("released_at") - F.unix_micros(F.lag("released_at").over(in_time))
     starts = F.when(waited < gap_hours * 3_600_000_000, 0).otherwise(1)
