@@ -6,6 +6,9 @@ texts. A mixer adds these opinions with weights that depend on the bit's positio
 are corrected after every byte and kept from word to word of a text, so contexts that predict a
 text well gain weight. The chances of all bits together are the text's.
 
+Tasks hold the short contexts and the most frequent words, whose number is limited. What the
+other words need is worked out once for each word, and joined to the texts that have it.
+
 Texts are lower-cased (A-Z), taken as words with single spaces, and closed by an end mark;
 null texts count as empty. Repeated documents count each time. Without training texts every
 bit costs one bit.
@@ -37,11 +40,17 @@ PAD = b"\n" * 8
 LANES = 1024
 #: Log odds of a bit stay within this, so that a surprise has a price.
 SUREST = np.float32(10)
-#: Texts scored at a time, which bounds a task's memory.
-TEXTS = 8192
+#: Bytes of texts scored at a time, which bounds a task's memory.
+BUNDLE_BYTES = 8 << 20
+#: Added to the bytes of each text, as short texts need memory too.
+TEXT_COST = 64
 MAX_HELD_WORDS = 500_000
-#: Words whose counts every task holds; those of all others are joined to the texts.
+#: Words whose counts and contexts every task holds; those of all others are joined to the texts.
 MAX_SHARED_WORDS = 200_000
+#: Words that share this many first bytes meet in one task, which counts their longer beginnings.
+STEM = 4
+#: Words handled at a time when their contexts are counted or looked up.
+STEM_WORDS = 50_000
 #: For a byte that shares its first bits with a known one: those opinions hold, the next is reversed, the rest are open.
 SHARED_BITS = np.array([[1] * k + [-1] * (k < 8) + [0] * (7 - k) for k in range(9)] + [[0] * 8], np.int8)
 BITS_SHARED = np.array([8 - n.bit_length() for n in range(256)] + [9])
@@ -76,33 +85,62 @@ def _codes(words: list[bytes], order: int) -> np.ndarray:
     return code << 8 | data[len(PAD) :]
 
 
+def _beyond_stem(words: list[bytes]) -> np.ndarray:
+    """For each byte of the words and the space after each: whether a whole stem stands before it."""
+    size = np.array([len(w) + 1 for w in words], np.int64)
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) >= STEM
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Word counts of one task's training texts."""
+    """The words of one task's texts, and how often each occurs in its training texts."""
     counter: Counter[bytes] = Counter()
+
+    def counted() -> pd.DataFrame:
+        return pd.DataFrame({"key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
+
     for batch in batches:
-        for text in batch["text"]:
-            counter.update(_words(text))
-            counter[END] += 1
+        for text, learned in zip(batch["text"], batch["learned"]):
+            words = [*_words(text), END]
+            counter.update(words if learned else dict.fromkeys(words, 0))
         if len(counter) >= MAX_HELD_WORDS:
-            yield pd.DataFrame({"key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
+            yield counted()
             counter.clear()
     if counter:
-        yield pd.DataFrame({"key": _keys(list(counter)), "word": list(counter), "n": list(counter.values())})
+        yield counted()
 
 
 def _count_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each byte follows each context in the given words, each taken n times."""
+    """How often each byte follows each short context in the given words, each taken n times."""
     for batch in batches:
+        words = batch["word"].tolist()
         times = np.repeat(batch["n"].to_numpy(), batch["word"].map(len) + 1)
         for order in ORDERS:
-            codes, at = np.unique(_codes(batch["word"].tolist(), order), return_inverse=True)
-            yield pd.DataFrame({"bytes": order, "code": codes, "n": np.bincount(at, times).astype(np.int64)})
+            short = ~_beyond_stem(words) if order == WHOLE else slice(None)
+            codes, at = np.unique(_codes(words, order)[short], return_inverse=True)
+            yield pd.DataFrame({"bytes": order, "code": codes, "n": np.bincount(at, times[short]).astype(np.int64)})
 
 
-def count_words(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Every word of ``documents``: key, word and its count n."""
-    rows = documents.select(F.col(text).alias("text")).mapInPandas(_count_words, "key long, word binary, n long")
-    return cut_lineage(rows.groupBy("key", "word").agg(F.sum("n").alias("n")))
+def _judge_endings(group: pa.Table) -> pa.Table:
+    """What the whole beginning of each word says for each of its bytes after the stem."""
+    words, n = group["word"].to_pylist(), group["n"].to_numpy()
+    size = np.array([len(w) + 1 for w in words], np.int64)
+    beyond = _beyond_stem(words)
+    codes, times = _codes(words, WHOLE)[beyond], np.repeat(n, size)[beyond]
+    known, at = np.unique(codes[times > 0], return_inverse=True)
+    said = _said(_opinions(known, np.bincount(at, times[times > 0]).astype(np.int64)), codes)
+    ends = np.cumsum([0, *np.maximum(size - STEM, 0) * 8]).astype(np.int32)
+    endings = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(said.tobytes())])
+    return group.select(["key", "word", "n"]).append_column("said", endings)
+
+
+def count_words(documents: DataFrame, text: str = "text", training: Column | None = None) -> DataFrame:
+    """Every word of ``documents``: key, word, its count n where ``training`` holds, and what is said of its ending."""
+    learned = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    rows = documents.select(F.col(text).alias("text"), learned.alias("learned")).mapInPandas(_count_words, "key long, word binary, n long")
+    words = cut_lineage(rows.groupBy("key", "word").agg(F.sum("n").alias("n")))
+    groups = words.count() // STEM_WORDS + 1
+    stem = F.pmod(F.xxhash64(F.substring("word", 1, STEM)), F.lit(groups))
+    return cut_lineage(words.groupBy(stem.alias("stem")).applyInArrow(_judge_endings, "key long, word binary, n long, said binary"))
 
 
 def _opinions(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,25 +168,44 @@ def _said(table: tuple[np.ndarray, np.ndarray], codes: np.ndarray) -> np.ndarray
     known, opinions = table
     if not len(known):
         return np.zeros((len(codes), 8), np.int8)
-    wanted, back = np.unique(codes, return_inverse=True)
-    above = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    above = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    said = opinions.view(np.int64)[:, 0].take(above)
+    new = np.flatnonzero(known.take(above) != codes)
+    wanted, above = codes[new], above[new]
     below = np.maximum(above - 1, 0)
     nearest = np.where(known[above] ^ wanted <= known[below] ^ wanted, above, below)
     shared = BITS_SHARED[np.minimum(known[nearest] ^ wanted, 256)]
-    return (opinions[nearest] * SHARED_BITS[shared])[back]
+    said[new] = (opinions[nearest] * SHARED_BITS[shared]).view(np.int64)[:, 0]
+    return said.view(np.int8).reshape(-1, 8)
 
 
-def spell(tables: list[tuple[np.ndarray, np.ndarray]], words: list[bytes], texts: list[np.ndarray]) -> np.ndarray:
+def spell(
+    tables: list[tuple[np.ndarray, np.ndarray]],
+    words: list[bytes],
+    texts: list[np.ndarray],
+    told: np.ndarray | None = None,
+    endings: np.ndarray | None = None,
+) -> np.ndarray:
     """Log chance of each word of each text, one text after the other.
 
     ``texts`` has the places of their words in ``words``. Many texts are spelled at a time.
+    ``endings`` has what is said of the endings of the words marked in ``told``, which the tables lack.
     """
-    said = np.stack([_said(t, _codes(words, k)) for t, k in zip(tables, ORDERS)])
+    size = np.array([len(w) + 1 for w in words], np.int64)
+    known = np.zeros(size.sum(), bool) if told is None else _beyond_stem(words) & np.repeat(told, size)
+    said = np.zeros((len(ORDERS), len(known), 8), np.int8)
+    begins = np.cumsum(size) - size
+    for i in range(0, len(words), STEM_WORDS):
+        some = words[i : i + STEM_WORDS]
+        here = slice(begins[i], begins[i] + size[i : i + STEM_WORDS].sum())
+        for own, table, order in zip(said, tables, ORDERS):
+            wanted = ~known[here] if order == WHOLE else slice(None)
+            own[here][wanted] = _said(table, _codes(some, order)[wanted])
+    if told is not None:
+        said[-1][known] = endings
     for shorter, longer in zip(said, said[1:]):
         np.copyto(longer, shorter, where=longer == 0)  # a context that knows nothing repeats the shorter one
     said = said.view(np.int64)[..., 0]  # the eight bits of a byte, moved as one
-    size = np.array([len(w) + 1 for w in words], np.int64)
-    begins = np.cumsum(size) - size
     length = np.array([size[t].sum() for t in texts], np.int64)
     order = np.argsort(-length, kind="stable")
     first = np.cumsum([0, *map(len, texts)])
@@ -158,7 +215,8 @@ def spell(tables: list[tuple[np.ndarray, np.ndarray]], words: list[bytes], texts
         left = length[lanes]
         own = np.concatenate([texts[t] for t in lanes])
         ends = np.cumsum(size[own])
-        place = (np.repeat(begins[own] - (ends - size[own]), size[own]) + np.arange(ends[-1])).astype(np.int32)
+        place = np.repeat((begins[own] - (ends - size[own])).astype(np.int32), size[own])
+        place += np.arange(ends[-1], dtype=np.int32)
         start = np.cumsum(left) - left
         chance = np.empty(len(place), np.float32)
         weights = np.repeat(np.array(START_WEIGHTS, np.float32)[:, None] / STRETCH, 8 * len(lanes), 1).astype(np.float32)
@@ -166,7 +224,10 @@ def spell(tables: list[tuple[np.ndarray, np.ndarray]], words: list[bytes], texts
         for at, now in enumerate(live.tolist()):
             here = start[:now] + at
             s, w = said.take(place[here], 1).view(np.int8).astype(np.float32), weights[:, : 8 * now]
-            right = np.exp(np.minimum(np.maximum(np.einsum("kn,kn->n", s, w), -SUREST), SUREST))
+            right = np.einsum("kn,kn->n", s, w)
+            np.maximum(right, -SUREST, out=right)
+            np.minimum(right, SUREST, out=right)
+            np.exp(right, out=right)
             miss = 1 / (1 + right)
             right *= miss
             chance[here] = np.multiply.reduce(right.reshape(now, 8).T.copy())
@@ -174,7 +235,7 @@ def spell(tables: list[tuple[np.ndarray, np.ndarray]], words: list[bytes], texts
             s *= miss
             w += s
         to = np.concatenate([np.arange(first[t], first[t + 1]) for t in lanes])
-        out[to] = np.add.reduceat(np.log(chance), ends - size[own], dtype=np.float64)
+        out[to] = np.add.reduceat(np.log(chance, out=chance), ends - size[own], dtype=np.float64)
     return out
 
 
@@ -188,63 +249,62 @@ def _at_most(words: DataFrame, limit: int) -> int:
 
 
 def _model(words: DataFrame) -> dict:
-    """What every task needs to score texts. The contexts grow with the distinct training words."""
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = _at_most(words, MAX_SHARED_WORDS)
-    shared = words.where(F.col("n") >= least).select("key", "n").toArrow()
-    order = np.argsort(shared["key"].to_numpy())
-    found = words.select("word", "n").mapInPandas(_count_contexts, "bytes int, code long, n long")
+    """What every task needs to score texts: short contexts, and the most frequent words with all of theirs."""
+    learned = words.where("n > 0")
+    total, distinct = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shared = learned.where(F.col("n") >= _at_most(learned, MAX_SHARED_WORDS)).toArrow().sort_by("key")
+    found = learned.select("word", "n").mapInPandas(_count_contexts, "bytes int, code long, n long")
     contexts = found.groupBy("bytes", "code").agg(F.sum("n").alias("n")).toArrow()
     of, codes, times = (contexts[c].to_numpy() for c in ("bytes", "code", "n"))
-    return {
-        "total": total,
-        "distinct": distinct,
-        "least": least,
-        "keys": shared["key"].to_numpy()[order],
-        "counts": shared["n"].to_numpy()[order],
-        "tables": [_opinions(codes[of == k], times[of == k]) for k in ORDERS],
-    }
+    tables = [_opinions(codes[of == k], times[of == k]) for k in ORDERS]
+    spelled = shared["word"].to_pylist()
+    longer, at = np.unique(_codes(spelled, WHOLE)[_beyond_stem(spelled)], return_index=True)
+    known, said = np.concatenate([tables[-1][0], longer]), np.concatenate([tables[-1][1], _endings(shared["said"])[at]])
+    order = np.argsort(known)
+    tables[-1] = known[order], said[order]
+    return {"total": total, "distinct": distinct, "keys": shared["key"].to_numpy(), "counts": shared["n"].to_numpy(), "tables": tables}
+
+
+def _endings(said: pa.ChunkedArray) -> np.ndarray:
+    """What is said of the endings of several words, one byte after the other."""
+    return np.frombuffer(b"".join(said.to_pylist()), np.int8).reshape(-1, 8)
+
+
+def _bundled(texts: DataFrame) -> DataFrame:
+    """The texts with the number of their bundle. A bundle's texts are of like length, as they are spelled side by side."""
+    cost = F.coalesce(F.octet_length("text"), F.lit(0)) + TEXT_COST
+    scale = F.floor(F.log2(cost)).cast("int")
+    sizes = {r["scale"]: r["bytes"] for r in texts.groupBy(scale.alias("scale")).agg(F.sum(cost.cast("long")).alias("bytes")).collect()}
+    bundles = F.array(*[F.lit(sizes.get(k, 0) // BUNDLE_BYTES + 1) for k in range(32)])
+    return texts.withColumn("bundle", F.pmod(F.xxhash64("id", "text"), bundles[scale]) * 32 + scale)
 
 
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every document from models of the rows where ``training`` holds.
 
     Columns: the id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities)
-    and bits_per_byte. Tasks hold the counts of the most frequent words for the base score; those
-    of all others meet the texts' words in a join.
+    and bits_per_byte. Tasks hold the most frequent words; what is known of all others is
+    joined to the bundles of texts that have them.
     """
-    words = count_words(documents.where(training), text)
+    words = count_words(documents, text, training)
     built = _model(words)
-    total, distinct = built["total"], built["distinct"]
     model = documents.sparkSession.sparkContext.broadcast(built)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), TEXTS):
-                yield _scored(batch.slice(at, TEXTS), model.value)
+            yield _rare_words(batch, model.value["keys"])
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        return _scored(texts, known, model.value)
 
+    texts = _bundled(documents.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text")))
+    known = texts.select("bundle", "text").mapInArrow(rare, "bundle long, key long").join(words.select("key", "n", "said"), "key")
     schema = (
-        f"id {documents.schema[id_column].dataType.simpleString()}, row long, n_tokens long, n_known long, logs double, score double,"
-        " bytes long, rare array<struct<key:long,times:long>>"
-    )
-    rows = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"))
-    scored = cut_lineage(rows.mapInArrow(score, schema))
-    rare = (
-        scored.select("row", F.inline("rare"))
-        .join(words.where(F.col("n") < built["least"]).select("key", "n"), "key")
-        .groupBy("row")
-        .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
-    )
-    nothing = lambda name: F.coalesce(F.col(name), F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_column),
-        "n_tokens",
-        (F.col("n_known") + nothing("rare_known")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + nothing("rare_logs") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
-        "score",
-        (-F.col("score") / math.log10(2) / F.col("bytes")).alias("bits_per_byte"),
+        f"id {documents.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long,"
+        " base_score double, score double, bits_per_byte double"
     )
+    scored = texts.groupBy("bundle").cogroup(known.groupBy("bundle")).applyInArrow(score, schema)
+    return cut_lineage(scored).withColumnRenamed("id", id_column)
 
 
 def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,34 +315,52 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, keys[at] == wanted
 
 
-def _scored(batch: pa.RecordBatch, model: dict) -> pa.RecordBatch:
+def _numbered(texts: pa.Array | pa.ChunkedArray) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words of the texts, and for each text the places of its words among them."""
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
-    texts, length = [], []
-    for text in batch["text"].to_pylist():
-        words = [*_words(text), END]
-        texts.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-        length.append(sum(map(len, words)) + len(words) - 1)
-    distinct = list(number)
-    hashes = _keys(distinct)
-    at, found = _look_up(model["keys"], hashes)
-    logs = np.zeros(len(distinct))
-    logs[found] = np.log10(model["counts"][at[found]] + 1.0)
+    places = []
+    for text in texts:
+        words = [*_words(text.as_py()), END]
+        places.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
+    return list(number), places
+
+
+def _rare_words(batch: pa.RecordBatch, shared: np.ndarray) -> pa.RecordBatch:
+    """The words of each bundle's texts that tasks do not hold."""
+    words, texts = _numbered(batch["text"])
+    keys = _keys(words)
+    rare = ~_look_up(shared, keys)[1]
+    bundles, at = np.unique(batch["bundle"].to_numpy(), return_inverse=True)
+    own = np.concatenate([t[rare[t]] + i * len(words) for t, i in zip(texts, at.tolist())] or [np.zeros(0, np.int64)])
+    bundle, word = np.divmod(np.unique(own), max(len(words), 1))
+    return pa.RecordBatch.from_pydict({"bundle": bundles[bundle], "key": keys[word]})
+
+
+def _scored(rows: pa.Table, known: pa.Table, model: dict) -> pa.Table:
+    words, texts = _numbered(rows["text"])
+    keys = _keys(words)
+    at, shared = _look_up(model["keys"], keys)
+    counts = np.zeros(len(words), np.int64)
+    counts[shared] = model["counts"][at[shared]]
+    order = np.argsort(known["key"].to_numpy())
+    at, told = _look_up(known["key"].to_numpy()[order], keys)
+    at = order[at[told]]
+    counts[told] = known["n"].to_numpy()[at]
+    spelled = spell(model["tables"], words, texts, told, _endings(known["said"].take(pa.array(at))))
     first = np.cumsum([0, *map(len, texts)])[:-1]
-    spelled = spell(model["tables"], distinct, texts)
-    complete = model["least"] == 1
-    joined = []
-    for own in texts:
-        keys, times = np.unique(hashes[own[~found[own]]], return_counts=True) if not complete else ((), ())
-        joined.append([{"key": int(k), "times": int(n)} for k, n in zip(keys, times)])
-    columns = {
-        "id": batch["id"],
-        "row": batch["row"],
-        "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
-        "n_known": pa.array([int(found[t].sum()) for t in texts], pa.int64()),
-        "logs": pa.array([float(logs[t].sum()) for t in texts], pa.float64()),
-        "score": pa.array(np.add.reduceat(spelled, first) / math.log(10) if texts else [], pa.float64()),
-        "bytes": pa.array(length, pa.int64()),
-        "rare": pa.array(joined, pa.list_(pa.struct({"key": pa.int64(), "times": pa.int64()}))),
-    }
-    return pa.RecordBatch.from_pydict(columns)
+    everywhere = np.concatenate(texts)
+    length = np.array([len(t) for t in texts], np.int64)
+    size = np.array([len(w) + 1 for w in words], np.int64)
+    score = np.add.reduceat(spelled, first) / math.log(10)
+    base = np.add.reduceat(np.log10(counts + 1.0)[everywhere], first) - length * math.log10(model["total"] + model["distinct"] + 1)
+    columns = [
+        rows["id"],
+        length,
+        np.add.reduceat((counts > 0).astype(np.int64)[everywhere], first),
+        np.full(len(texts), model["total"], np.int64),
+        base,
+        score,
+        -score / math.log10(2) / (np.add.reduceat(size[everywhere], first) - 1),
+    ]
+    return pa.table(columns, names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])

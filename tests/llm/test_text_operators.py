@@ -176,6 +176,15 @@ def test_scores_do_not_depend_on_how_many_words_tasks_hold(documents, monkeypatc
     assert np.allclose(scores(), whole, rtol=1e-6)
 
 
+def test_what_every_task_holds_does_not_grow_with_the_words(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SHARED_WORDS", 3)
+    held = []
+    for n in (50, 500):
+        documents = spark.createDataFrame([(f"word{i:04d}",) for i in range(n)], "text string")
+        held.append([len(codes) for codes, _ in mixing._model(mixing.count_words(documents))["tables"]][-1])
+    assert held[0] == held[1]
+
+
 def test_contexts_stay_apart_however_many_there_are():
     words = [f"{a:x}{b:x}{'zq'[(a + b) % 2]}".encode() for a in range(256) for b in range(256)]
     codes, n = np.unique(mixing._codes(words, 6), return_counts=True)
